@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.dedupe import top_per_group
 from tributary.schema import BUSINESS_COLUMNS, KEY_COLUMNS, NON_KEY_COLUMNS
 
 
@@ -38,18 +39,17 @@ def current_state(log: DataFrame, snapshots: DataFrame, as_of=None, keys: Sequen
                   columns: Sequence[str] = BUSINESS_COLUMNS, with_snapshot: bool = False) -> DataFrame:
     """Each key's row in the latest committed snapshot holding it, without deleted keys.
 
-    Computed as a per-key ``max`` over (commit time, snapshot id, row), so the
-    partial aggregate collapses a key's history inside each task before the
-    shuffle. Repeated copies within a snapshot count once.
+    A top-1 per key by (commit time, snapshot id, row): each task keeps its
+    own newest row per key before the shuffle, so a long key history never
+    reaches one task whole. Repeated copies within a snapshot count once.
     """
     rows = committed_rows(log, snapshots, as_of)
     rest = [c for c in columns if c not in keys]
     order = ["made_current_at", "snapshot_id", "deleted", *rest]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_w"))
-    live = latest.where(~F.col("_w.deleted"))
-    out = [F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in columns]
+    live = top_per_group(rows, keys, order).where(~F.col("deleted"))
+    out = list(columns)
     if with_snapshot:
-        out = [F.col("_w.snapshot_id").alias("snapshot_id"), *out]
+        out = ["snapshot_id", *out]
     return live.select(*out)
 
 

@@ -1,11 +1,11 @@
 """Keep the newest change per key, and number each key's changes.
 
-``latest_per_key`` is the deduplication before every upsert. It is an
-aggregate, not a window: ``max`` of an ordering struct per key. Spark computes
-it in two steps, a partial aggregate inside each input task and a final one
-after the shuffle, so a key holding a large share of the feed sends one row
-per task across the network instead of all of its rows, and no task ever
-holds a whole key group.
+``latest_per_key`` is the deduplication before every upsert: ``row_number``
+over the key, newest first, filtered to 1. Catalyst plans that filter as a
+``WindowGroupLimit`` on both sides of the shuffle: each input task keeps only
+its own top row per key before anything is exchanged, so a key holding a large
+share of the feed sends one row per task across the network, and the final
+window over a key sees at most one row per input task.
 """
 
 from __future__ import annotations
@@ -39,10 +39,14 @@ def latest_per_key(
     business columns that are present).
     """
     order = tie_break_columns(feed_order_columns(df.columns), keys, order_by)
-    winner = F.max(F.struct(*[F.col(c) for c in order])).alias("_w")
     out = columns if columns is not None else [c for c in BUSINESS_COLUMNS if c in df.columns]
-    agg = df.groupBy(*keys).agg(winner)
-    return agg.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in out])
+    return top_per_group(df, keys, order).select(*out)
+
+
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group that is greatest by ``order`` (each column nulls lowest)."""
+    window = Window.partitionBy(*keys).orderBy(*newest_first(order))
+    return df.withColumn("_top", F.row_number().over(window)).where(F.col("_top") == 1).drop("_top")
 
 
 def rank_changes(
