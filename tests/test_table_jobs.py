@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir
-from tributary.plans import oracle, table_jobs
+from tributary.plans import oracle, table_jobs, write_jobs
 
 SCALES = ["sf0.01", "odd"]
 
@@ -22,7 +22,7 @@ def _scales():
 @pytest.mark.parametrize("name", oracle.available())
 def test_job_matches_sql(spark, duck_for, name, scale):
     root = data_dir(scale)
-    job = getattr(table_jobs, name)
+    job = getattr(table_jobs, name, None) or getattr(write_jobs, name)
     got = job(spark, root)
     want = duck_for(root).execute(oracle.reference_sql(name))
     assert_same_rows(got, want)
