@@ -122,10 +122,23 @@ def prepare(spark: SparkSession, df: DataFrame, name: str, required: Sequence[st
     return empty_partition_values(rows, partition_columns(spark, name), reject_empty_partitions)
 
 
+def laid_out(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    The rebalance hint lets adaptive execution cut the shuffle into evenly
+    sized tasks: small partitions share a task, a hot partition value is split
+    over several, so each partition gets a few well-sized files instead of one
+    file per input task.
+    """
+    parts = partition_columns(spark, name)
+    return rows.hint("rebalance", *parts) if parts else rows
+
+
 def append(spark: SparkSession, df: DataFrame, name: str, required: Sequence[str] = (),
            reject_empty_partitions: bool = False) -> None:
     """Add the batch to the table, matching columns by name; no deduplication."""
-    prepare(spark, df, name, required, reject_empty_partitions).write.insertInto(name)
+    rows = prepare(spark, df, name, required, reject_empty_partitions)
+    laid_out(spark, rows, name).write.insertInto(name)
 
 
 def overwrite(spark: SparkSession, df: DataFrame, name: str, required: Sequence[str] = (),
@@ -133,13 +146,53 @@ def overwrite(spark: SparkSession, df: DataFrame, name: str, required: Sequence[
     """Replace every row of the table; the declared schema and partitioning stay."""
     rows = prepare(spark, df, name, required, reject_empty_partitions)
     with overwrite_mode(spark, "static"):
-        rows.write.insertInto(name, overwrite=True)
+        laid_out(spark, rows, name).write.insertInto(name, overwrite=True)
 
 
 def _partition_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def _hadoop_fs(spark: SparkSession, location: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file through the file system (no Spark job)."""
+    _, path, fs = _hadoop_fs(spark, location)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    jvm, path, fs = _hadoop_fs(spark, location)
+    stream = fs.open(path)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _staged_partitions(spark: SparkSession, location: str, column: str) -> set:
+    """Partition values present in a staged, partitioned folder, from its directory names."""
+    jvm, path, fs = _hadoop_fs(spark, location)
+    if not fs.exists(path):
+        return set()
+    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    values = set()
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(column + "="):
+            raw = utils.unescapePathName(name[len(column) + 1:])
+            values.add(None if raw == utils.DEFAULT_PARTITION_NAME() else raw)
+    return values
+
+
 def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Sequence[str], staging: str,
                    required: Sequence[str] = ()) -> list:
     """Copy-on-write upsert touching only the partitions the batch affects.
@@ -148,7 +201,8 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
     target row whose key has a winner (its old copy must go). Their merged rows
     are staged under ``staging`` together with the list of partition values,
     then applied with ``finish_rewrite``. Other partitions' files are never
-    touched. Only partition values reach the driver. Returns those values.
+    touched, and the target scan reads only the affected partitions. Only
+    partition values reach the driver. Returns those values.
     """
     parts = partition_columns(spark, name)
     if len(parts) != 1:
@@ -157,13 +211,14 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
     target = spark.table(name)
     winners = prepare(spark, winners, name, required)
     affected = _partition_values(partitions_to_rewrite(target, winners, keys, p), p)
+    if not affected:
+        return affected
     in_affected = F.lit(False)
     for v in affected:
         in_affected = in_affected | F.col(p).eqNullSafe(F.lit(v))
     merged = upsert(target.where(in_affected), winners, keys)
-    merged.write.mode("overwrite").partitionBy(p).parquet(os.path.join(staging, "rows"))
-    spark.createDataFrame([(json.dumps({"column": p, "values": affected}),)], "manifest string") \
-        .coalesce(1).write.mode("overwrite").text(os.path.join(staging, "manifest"))
+    merged.hint("rebalance", p).write.mode("overwrite").partitionBy(p).parquet(os.path.join(staging, "rows"))
+    write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"column": p, "values": affected}))
     finish_rewrite(spark, name, staging)
     return affected
 
@@ -174,14 +229,16 @@ def finish_rewrite(spark: SparkSession, name: str, staging: str) -> None:
     Idempotent, so a run that crashed after staging (or during the apply) is
     completed by calling it again with the same staging folder.
     """
-    manifest = json.loads(spark.read.text(os.path.join(staging, "manifest")).first()[0])
+    manifest = json.loads(read_text(spark, os.path.join(staging, "manifest.json")))
     p, affected = manifest["column"], manifest["values"]
     table = spark.table(name)
-    schema = T.StructType([f for f in table.schema.fields if f.name != p] + [table.schema[p]])
-    staged = spark.read.schema(schema).parquet(os.path.join(staging, "rows")).select(*table.columns)
-    with overwrite_mode(spark, "dynamic"):
-        staged.write.insertInto(name, overwrite=True)
-    present = set(_partition_values(staged, p))
+    rows_path = os.path.join(staging, "rows")
+    present = _staged_partitions(spark, rows_path, p)
+    if present:
+        schema = T.StructType([f for f in table.schema.fields if f.name != p] + [table.schema[p]])
+        staged = spark.read.schema(schema).parquet(rows_path).select(*table.columns)
+        with overwrite_mode(spark, "dynamic"):
+            staged.write.insertInto(name, overwrite=True)
     data_cols = [c for c in table.columns if c != p]
     empty_select = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS {_quote(c)}"
                              for c in data_cols)
