@@ -18,12 +18,18 @@ def _missing(c) -> F.Column:
 
 
 def job_problems(configs: DataFrame, schema_fields: DataFrame) -> DataFrame:
-    """One row per configured job with its sorted problem codes and whether it is valid.
+    """One row per configured job with its sorted problem codes and whether it is valid."""
+    return with_problems(configs, schema_fields).select("job_name", "problems", "valid")
+
+
+def with_problems(configs: DataFrame, schema_fields: DataFrame) -> DataFrame:
+    """The configuration rows, in table order, with ``problems`` and ``valid`` added.
 
     Nulls mean defaults. Source types compare case-insensitively; modes, table
     types and codecs exactly. Both tables are small, fixed configuration, so
-    the list of declared schemas is broadcast.
+    the list of declared schemas and the name counts are broadcast.
     """
+    configs = configs.withColumn("_row", F.monotonically_increasing_id())
     schemas = F.broadcast(schema_fields.select("schema_name").distinct().withColumn("_known", F.lit(True)))
     names = configs.groupBy("job_name").agg(F.count(F.lit(1)).alias("_copies"))
     rows = configs.join(schemas, "schema_name", "left").join(F.broadcast(names), "job_name", "left")
@@ -48,4 +54,5 @@ def job_problems(configs: DataFrame, schema_fields: DataFrame) -> DataFrame:
     }
     codes = F.array_sort(F.array_compact(F.array(
         *[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks.items()])))
-    return rows.select("job_name", codes.alias("problems")).withColumn("valid", F.size("problems") == 0)
+    out = rows.select(*[c for c in configs.columns], codes.alias("problems"))
+    return out.withColumn("valid", F.size("problems") == 0).orderBy("_row").drop("_row")
