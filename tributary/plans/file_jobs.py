@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.ordering import CHANGE_ORDER
 from tributary.operators import changelog
 from tributary.plans.loads import FileSource, TableSink, run_load
-from tributary.schema import BUSINESS_COLUMNS, FEED_COLUMNS, LOG_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.schema import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, LOG_SCHEMA, SNAPSHOTS_SCHEMA
 from tributary.sinks import progress
 from tributary.sources import files as file_source
 
@@ -89,7 +90,9 @@ def parquet_to_bronze(spark: SparkSession, folder: str, ledger_path: str, bronze
         batch = source.read(spark, fixed).select(*FEED_COLUMNS, "landing_file")
         batch.write.mode("append").parquet(bronze_path)
         source.commit(spark, fixed)
-    return spark.read.parquet(bronze_path) if _exists(spark, bronze_path) else None
+    if _exists(spark, bronze_path):
+        return spark.read.parquet(bronze_path)
+    return spark.createDataFrame([], T.StructType(FEED_SCHEMA.fields + [T.StructField("landing_file", T.StringType())]))
 
 
 def upsert_log(spark: SparkSession, folder: str, ledger_path: str, log_path: str, history_path: str) -> DataFrame:
