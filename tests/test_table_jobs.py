@@ -24,5 +24,5 @@ def test_job_matches_sql(spark, duck_for, name, scale):
     root = data_dir(scale)
     job = getattr(table_jobs, name, None) or getattr(write_jobs, name)
     got = job(spark, root)
-    want = duck_for(root).execute(oracle.reference_sql(name))
+    want = duck_for(root).execute(oracle.result_sql(name))
     assert_same_rows(got, want)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of job ``name``."""
     return resources.files("tributary.plans").joinpath("sql", f"{name}.sql").read_text()
 
