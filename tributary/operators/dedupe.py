@@ -21,6 +21,7 @@ from tributary.functions.ordering import (
     newest_first,
     tie_break_columns,
 )
+from tributary.operators.positions import rank_within_keys
 from tributary.schema import BUSINESS_COLUMNS, KEY_COLUMNS
 
 
@@ -55,10 +56,14 @@ def rank_changes(
     order_by: Sequence[str] = CHANGE_ORDER,
     rank_column: str = "rn",
 ) -> DataFrame:
-    """Number each key's rows 1, 2, 3 ... newest first; identical rows take consecutive numbers."""
+    """Number each key's rows 1, 2, 3 ... newest first; identical rows take consecutive numbers.
+
+    Computed from positions in a range-partitioned total order rather than a
+    window over the key, so a key holding a large share of the rows is spread
+    over several tasks instead of one.
+    """
     order = tie_break_columns(feed_order_columns(df.columns), keys, order_by)
-    window = Window.partitionBy(*keys).orderBy(*newest_first(order))
-    return df.withColumn(rank_column, F.row_number().over(window))
+    return rank_within_keys(df, keys, newest_first(order), rank_column)
 
 
 def top_ranked(ranked: DataFrame, rank_column: str = "rn") -> DataFrame:

@@ -1,0 +1,82 @@
+"""Positions in a total order without putting any key group into one task.
+
+A window over a key sends every row of the key to one task. When one key can
+hold a large share of the data, numbering its rows that way serialises the
+job on that task. Here the rows are instead range-partitioned on the full sort
+order (the sampled bounds split a hot key across several partitions), sorted
+inside each partition, and numbered by their partition's offset plus their
+index within it. The offsets come from one count per partition, a table whose
+size is bounded by the number of partitions, so broadcasting it is safe.
+
+Range bounds are sampled from the input, so two evaluations of the same plan
+could partition it differently. The numbered rows are therefore written once
+to the checkpoint folder, and every consumer reads the same positions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tributary.session import checkpoint_root
+
+POSITION = "_pos"
+
+_LOW_BITS = (1 << 33) - 1
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Add ``_pos``: the row's 0-based position in ``order`` across the whole DataFrame.
+
+    Rows equal in every sort column take consecutive positions in some order.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The id of a row is (partition index << 33) + its index within the partition,
+    # assigned in the sorted order of the partition.
+    tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).select(
+        "*", F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_idx"))
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    placed = tagged.join(F.broadcast(offsets), "_part")
+    return placed.withColumn(POSITION, F.col("_offset") + F.col("_idx")).drop("_id", "_part", "_idx", "_offset")
+
+
+def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_column: str) -> DataFrame:
+    """Number each key's rows 1, 2, 3 ... in ``order``; skew-safe.
+
+    A key's rows hold consecutive positions in the total order (key first,
+    then ``order``), so the rank is the position minus the key's first
+    position. The first positions are a partial aggregate, and the join back
+    is on the key, which adaptive execution splits when a key is hot.
+    """
+    full = [*[F.col(k).asc_nulls_first() for k in keys], *order]
+    placed = global_positions(df, full)
+    first = placed.groupBy(*keys).agg(F.min(POSITION).alias("_first")).select(
+        *[F.col(k).alias(f"_f_{k}") for k in keys], "_first")
+    joined = placed.join(first, [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in keys], "inner")
+    return joined.select(*df.columns, (F.col(POSITION) - F.col("_first") + 1).cast("int").alias(rank_column))
+
+
+def next_in_keys(df: DataFrame, keys: Sequence[str], order_column: str, next_column: str) -> DataFrame:
+    """Add the next row's ``order_column`` within the same key (null for a key's last row); skew-safe.
+
+    Rows are unique per (key, order value). The next row of a row is the one
+    at the following position; pairing rows by position is a join on a
+    unique column, so every task gets an even share.
+    """
+    full = [*[F.col(k).asc_nulls_first() for k in keys], F.col(order_column).asc_nulls_first()]
+    placed = global_positions(df, full)
+    following = placed.select((F.col(POSITION) - 1).alias(POSITION),
+                              *[F.col(k).alias(f"_n_{k}") for k in keys],
+                              F.col(order_column).alias(next_column))
+    joined = placed.join(following, POSITION, "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_n_{k}"))
+    return joined.select(*df.columns, F.when(same, F.col(next_column)).alias(next_column))

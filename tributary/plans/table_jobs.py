@@ -71,8 +71,13 @@ def cdc_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_match(spark: SparkSession, root: str) -> DataFrame:
-    """Keys in the target, in the deduplicated feed, or both."""
-    return merge.match_keys(_t(spark, root, "silver_orders"), _winners(spark, root))
+    """Keys in the target, in the deduplicated feed, or both.
+
+    A key has a winner exactly when it has any change, so only the feed's key
+    columns are read and reduced to distinct keys.
+    """
+    changed = _t(spark, root, "order_changes").select(*KEY_COLUMNS)
+    return merge.match_keys(_t(spark, root, "silver_orders"), changed)
 
 
 def merge_update(spark: SparkSession, root: str) -> DataFrame:
