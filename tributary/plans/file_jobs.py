@@ -52,6 +52,18 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return file_source.read_folder(spark, folder, "parquet", suffix=".parquet").select(*FEED_COLUMNS)
 
 
+def scan_files(spark: SparkSession, folder: str, ledger_path: str, mode: str) -> DataFrame:
+    """The batch a CSV load would read: every present file (``full``) or only unrecorded
+    versions (``inc``), feed columns plus the file each row came from."""
+    source = csv_source(folder, ledger_path, mode=mode)
+    fixed = source.fix(spark)
+    if fixed is None:
+        return spark.createDataFrame([], FileSource.schema).select(
+            *FEED_COLUMNS, F.lit(None).cast("string").alias("landing_file"),
+            F.lit(None).cast("timestamp_ntz").alias("file_modified"))
+    return source.read(spark, fixed).select(*FEED_COLUMNS, "landing_file", "file_modified")
+
+
 def incremental_upsert(spark: SparkSession, folder: str, ledger_path: str, target: str, staging_root: str,
                        commit: bool = True) -> DataFrame:
     """The shipped job: new CSV files, newest change per key, copy-on-write upsert, ledger commit."""

@@ -65,6 +65,11 @@ def rank_changes(spark: SparkSession, root: str) -> DataFrame:
     return dedupe.rank_changes(_t(spark, root, "order_changes"))
 
 
+def filter_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank every change within its key, then keep rank 1: the newest change with all its columns."""
+    return dedupe.top_ranked(dedupe.rank_changes(_t(spark, root, "order_changes")))
+
+
 def cdc_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current-state table after upserting the newest change of every key."""
     return merge.upsert(_t(spark, root, "silver_orders"), _winners(spark, root))

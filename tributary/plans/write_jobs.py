@@ -109,6 +109,45 @@ def _downstream(spark: SparkSession, work: str, rows: DataFrame) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def _log_source(spark: SparkSession, root: str, work: str, mode: str):
+    from tributary.plans.loads import LogSource
+
+    log_path, history_path = os.path.join(work, "order_log"), os.path.join(work, "log_snapshots")
+    read_table(spark, root, "order_log").select(*LOG_SCHEMA.fieldNames()).write.parquet(log_path)
+    read_table(spark, root, "log_snapshots").select(*SNAPSHOTS_SCHEMA.fieldNames()).write.parquet(history_path)
+    progress_path = os.path.join(work, "version_progress")
+    if mode == "inc":
+        saved = changelog.latest_snapshot(read_table(spark, root, "log_snapshots"), as_of=SAVED_MARKER_TIME)
+        if not saved.isEmpty():
+            progress.commit_version(spark, progress_path, TABLE_JOB, saved)
+    return LogSource(log_path, history_path, TABLE_JOB, progress_path, mode=mode)
+
+
+def scan_table(spark: SparkSession, root: str, mode: str) -> DataFrame:
+    """The rows a table-source load would read from the change log, without writing them.
+
+    ``full`` reads every committed row up to the latest snapshot; ``inc`` the
+    appends after the saved snapshot (the last one made current at or before
+    the saved marker time) up to the latest.
+    """
+    work = new_work_dir(spark, f"scan_table_{mode}")
+    source = _log_source(spark, root, work, mode)
+    fixed = source.fix(spark)
+    if fixed is None:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return source.read(spark, fixed).select(*LOG_SCHEMA.fieldNames())
+
+
+def scan_table_full(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed change-log row, as a full table read sees them."""
+    return scan_table(spark, root, "full")
+
+
+def scan_table_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Change-log appends after the saved snapshot, as an incremental table read sees them."""
+    return scan_table(spark, root, "inc")
+
+
 def table_to_table_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Copy the change log's appends after the saved snapshot, through the latest, downstream."""
     work = new_work_dir(spark, "table_to_table_incremental")
