@@ -8,15 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every tributary job assumes: UTC wall clock for timestamp text,
-# adaptive execution (runtime broadcast of small join sides, skew splitting,
-# partition coalescing) and dynamic partition overwrite for rewrites.
+# Settings every tributary job assumes: file times and change times are UTC
+# wall-clock times, so the session converts instants in UTC; adaptive
+# execution broadcasts small join sides only after measuring them, splits
+# skewed join partitions and coalesces small shuffle partitions; plain Parquet
+# outputs (ledger, logs) use zstd.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -74,5 +75,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str):
-    """Read a table stored as ``<root>/<name>.parquet``."""
+    """Read a table stored as ``<root>/<name>.parquet`` (in a session with the settings above)."""
+    if any(spark.conf.get(key, None) != value for key, value in RECOMMENDED_CONF.items()):
+        apply_conf(spark)
     return spark.read.parquet(table_path(root, name))
