@@ -240,3 +240,33 @@ def test_file_source_full_mode_ignores_progress(spark, work):
     assert src.fix(spark) is None
     full = FileSource(folder=raw, job_name="j", ledger_path=ledger, mode="full")
     assert full.fix(spark).count() == 3
+
+
+def test_incremental_appends_add_up_to_one_full_load(spark, work):
+    raw = zone(work)
+    ledger = os.path.join(work, "ledger")
+    stepwise = new_table(spark, work)
+    file_jobs.incremental_append(spark, raw, ledger, stepwise)
+    write_file(raw, "2024/01/05/d.csv", [line("I", "2024-01-05 10:00:00", 4, 4), line("U", "2024-01-05 11:00:00", 1, 1)],
+               1_704_400_000)
+    file_jobs.incremental_append(spark, raw, ledger, stepwise)
+    whole = new_table(spark, work)
+    file_jobs.full_reload(spark, raw, os.path.join(work, "other-ledger"), whole, "append")
+    assert silver(spark, stepwise) == silver(spark, whole)
+    assert len(silver(spark, whole)) == 6
+
+
+def test_rewrite_reads_only_affected_partitions(spark, work):
+    from pyspark.sql import functions as F
+
+    from tributary.operators.merge import partitions_to_rewrite
+
+    name = new_table(spark, work, [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None),
+                                   (2, 2, "b", 1.0, 1, "2024-01-01", "WA", "g", None)])
+    winners = spark.createDataFrame([(1, 1, "c", 2.0, 1, "2024-01-01", "TX", "g", None)], SILVER_SCHEMA)
+    affected = sorted(r[0] for r in partitions_to_rewrite(spark.table(name), winners, ["invoiceid", "itemid"],
+                                                          "destinationstate").collect())
+    assert affected == ["CA", "TX"]
+    cond = F.col("destinationstate").eqNullSafe("CA") | F.col("destinationstate").eqNullSafe("TX")
+    plan = spark.table(name).where(cond)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "WA" not in plan.split("PartitionFilters")[1].split("]")[0]

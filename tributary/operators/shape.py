@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,7 +137,3 @@ def split_quarantine(df: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     bad = tagged.where(F.size("reasons") > 0)
     good = tagged.where(F.size("reasons") == 0).drop("reasons")
     return good, bad
-
-
-def unique_view_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:8]}"

@@ -16,16 +16,11 @@ from tributary.functions.ordering import CHANGE_ORDER
 from tributary.operators import changelog
 from tributary.plans.loads import FileSource, TableSink, run_load
 from tributary.schema import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, LOG_SCHEMA, SNAPSHOTS_SCHEMA
-from tributary.sinks import progress
 from tributary.sources import files as file_source
 
 CSV_JOB = "orders_raw_to_silver"
 PARQUET_JOB = "orders_parquet_to_bronze"
 
-# Ordering of changes inside one file (the stream ingests one file per micro-batch).
-IN_FILE_ORDER = ["replicadmstimestamp"]
-
-
 def read_target(spark: SparkSession, name: str) -> DataFrame:
     """A current-state target in declared column order."""
     return spark.table(name).select(*BUSINESS_COLUMNS)
@@ -146,10 +141,6 @@ def skip_empty(spark: SparkSession, folder: str, ledger_path: str, target: str,
     return empty
 
 
-def ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return progress.read_ledger(spark, ledger_path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     from tributary.sinks.tables import path_exists
 

@@ -27,9 +27,7 @@ from tributary.session import read_table
 
 # The shipped CSV job and its source folder, as the ledger names them.
 CSV_JOB = "orders_raw_to_silver"
-PARQUET_JOB = "orders_parquet_to_bronze"
 CSV_SOURCE_FOLDER = "/landing/orders/raw/"
-PARQUET_SOURCE_FOLDER = "/landing/orders/raw_parquet/"
 
 # Cut-over between the two batches of the sequence-guarded merge, and the
 # moment used for time travel and the saved table-source marker.
@@ -49,10 +47,6 @@ def _winners(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return dedupe.latest_per_key(_t(spark, root, "order_changes"), columns=columns)
 
 
-def _silver_winners(spark: SparkSession, root: str) -> DataFrame:
-    return _winners(spark, root).withColumn("price", F.col("price").cast("float"))
-
-
 # --- deduplication and merge -------------------------------------------------
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:

@@ -21,15 +21,6 @@ def next_batch_id(ledger: DataFrame, job_name: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def ledger_rows(files: DataFrame, job_name: str, batch_id: int, committed_at=None) -> DataFrame:
-    """Ledger rows for the file versions a run read, one per distinct version."""
-    when = F.current_timestamp().cast("timestamp_ntz") if committed_at is None else F.lit(committed_at)
-    return files.select(*VERSION_COLUMNS).distinct().select(
-        F.lit(job_name).alias("job_name"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        *VERSION_COLUMNS, when.cast("timestamp_ntz").alias("committed_at"),
-    )
-
-
 def commit_files(spark: SparkSession, ledger_path: str, files: DataFrame, job_name: str) -> int:
     """Append the versions a run read to the ledger under a new batch id; returns the id.
 

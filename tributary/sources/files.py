@@ -24,12 +24,6 @@ from pyspark.sql import types as T
 
 from tributary.operators.landing import is_source_file
 
-INVENTORY_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modification_time", T.TimestampNTZType()),
-    T.StructField("length", T.LongType()),
-])
-
 # Reader options for the feed's CSV files: tab-separated, a header line that
 # must name the declared columns, no quoting, empty fields as null, and a
 # malformed value fails the read instead of turning into null.
