@@ -84,7 +84,7 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     folders = spark.createDataFrame(sub_folders, "folder string")
     if sub_folders:
         folders = folders.repartition(len(sub_folders))
-    below = folders.mapInPandas(_list_below, "path string, mtime_us long, length long")
+    below = folders.mapInPandas(_folder_lister(), "path string, mtime_us long, length long")
     return direct.union(below).select(
         "path",
         F.timestamp_micros("mtime_us").cast("timestamp_ntz").alias("modification_time"),
@@ -92,30 +92,35 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _arrow_location(uri: str) -> tuple[str, str]:
-    """(scheme as written, location pyarrow understands) for a qualified path."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return "file", "file://" + "/" + rest.lstrip("/")
-    if scheme in ("s3a", "s3n"):
-        return scheme, "s3:" + rest
-    return scheme, uri
-
-
-def _list_below(batches):
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    for pdf in batches:
-        out = []
-        for folder in pdf["folder"]:
-            scheme, location = _arrow_location(folder)
-            filesystem, base = pafs.FileSystem.from_uri(location)
-            for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
-                if info.type == pafs.FileType.File:
-                    path = f"file:{info.path}" if scheme == "file" else f"{scheme}://{info.path}"
-                    out.append((path, info.mtime_ns // 1000, info.size))
-        yield pd.DataFrame(out, columns=["path", "mtime_us", "length"])
+def _folder_lister():
+    """A task function listing folders recursively with pyarrow's file systems.
+
+    Built as a closure so that it is shipped to the Python workers by value and
+    needs nothing but pandas and pyarrow there.
+    """
+
+    def list_below(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            out = []
+            for folder in pdf["folder"]:
+                scheme, _, rest = folder.partition(":")
+                if scheme == "file":
+                    location = "file:///" + rest.lstrip("/")
+                elif scheme in ("s3a", "s3n"):
+                    location = "s3:" + rest
+                else:
+                    location = folder
+                filesystem, base = pafs.FileSystem.from_uri(location)
+                for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
+                    if info.type == pafs.FileType.File:
+                        path = f"file:{info.path}" if scheme == "file" else f"{scheme}://{info.path}"
+                        out.append((path, info.mtime_ns // 1000, info.size))
+            yield pd.DataFrame(out, columns=["path", "mtime_us", "length"])
+
+    return list_below
 
 
 def _with_file_columns(df: DataFrame) -> DataFrame:
