@@ -58,7 +58,7 @@ def append_changes(spark: SparkSession, log_path: str, history_path: str, rows:
 
 
 def compact(spark: SparkSession, log: DataFrame, history_path: str, compacted_path: str) -> DataFrame:
-    """Write one live row per key, stamped with the snapshot it came from, and record a replace.
+    """Write one live row per key to a new folder, stamped with its snapshot, and record a replace.
 
     Deleted keys and uncommitted rows are dropped. Reading the compacted rows
     as a change log gives the same current state, because every kept row
@@ -67,6 +67,6 @@ def compact(spark: SparkSession, log: DataFrame, history_path: str, compacted_pa
     history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path)
     state = current_state(log, history, with_snapshot=True)
     live = state.select("snapshot_id", *BUSINESS_COLUMNS, F.lit(False).alias("deleted"))
-    live.write.mode("overwrite").parquet(compacted_path)
+    live.write.mode("errorifexists").parquet(compacted_path)
     commit_snapshot(spark, history_path, new_snapshot_id(), "replace")
     return spark.read.schema(LOG_SCHEMA).parquet(compacted_path)

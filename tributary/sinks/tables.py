@@ -199,8 +199,8 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
 
     The affected partitions are those a winner lands in and those holding a
     target row whose key has a winner (its old copy must go). Their merged rows
-    are staged under ``staging`` together with the list of partition values,
-    then applied with ``finish_rewrite``. Other partitions' files are never
+    are staged under ``staging`` (a new folder for each rewrite) together with
+    the list of partition values, then applied with ``finish_rewrite``. Other partitions' files are never
     touched, and the target scan reads only the affected partitions. Only
     partition values reach the driver. Returns those values.
     """
@@ -217,7 +217,7 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
     for v in affected:
         in_affected = in_affected | F.col(p).eqNullSafe(F.lit(v))
     merged = upsert(target.where(in_affected), winners, keys)
-    merged.hint("rebalance", p).write.mode("overwrite").partitionBy(p).parquet(os.path.join(staging, "rows"))
+    merged.hint("rebalance", p).write.mode("errorifexists").partitionBy(p).parquet(os.path.join(staging, "rows"))
     write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"column": p, "values": affected}))
     finish_rewrite(spark, name, staging)
     return affected
