@@ -91,6 +91,7 @@ def merge(
     when_matched: Sequence[Clause] = (),
     when_not_matched: Sequence[Clause] = (),
     when_not_matched_by_source: Sequence[Clause] = (),
+    source_unique: bool = False,
 ) -> DataFrame:
     """A general merge whose clauses are given as arguments; returns the target afterwards.
 
@@ -98,20 +99,25 @@ def merge(
     holds applies. A matched or target-only row to which no clause applies is
     kept unchanged; a source-only row to which no insert applies is dropped.
     As in SQL, the merge raises an error when several source rows match the
-    same target row, since it could not choose between them.
+    same target row, since it could not choose between them. A caller whose
+    source has one row per key by construction (``latest_per_key`` output)
+    passes ``source_unique`` and saves that check's aggregate and join.
     """
     cols = target.columns
     types = dict(target.dtypes)
     src_cols = source.columns
     key_names = [f"_k{i}" for i in range(len(keys))]
 
-    multi = (
-        source.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(*keys, F.lit(True).alias("_dup"))
-    )
-    flagged = source.join(multi, list(keys), "left")
+    if source_unique:
+        flagged = source.withColumn("_dup", F.lit(False))
+    else:
+        multi = (
+            source.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(*keys, F.lit(True).alias("_dup"))
+        )
+        flagged = source.join(multi, list(keys), "left")
     t = _keyed(target, keys, "t", cols)
     s = _keyed(flagged, keys, "s", src_cols, extra=[F.col("_dup")])
     joined = t.join(s, key_names, "full")
@@ -174,7 +180,10 @@ def merge(
 
 def apply_deletes(target: DataFrame, winners: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
                   op_column: str = "op", delete_flag: str = "D") -> DataFrame:
-    """Upsert the newest change per key and remove keys whose newest change is a delete."""
+    """Upsert the newest change per key and remove keys whose newest change is a delete.
+
+    ``winners`` must hold one row per key (``latest_per_key`` output).
+    """
     is_delete = F.col(f"s.{op_column}") == F.lit(delete_flag)
     return merge(
         target,
@@ -182,6 +191,7 @@ def apply_deletes(target: DataFrame, winners: DataFrame, keys: Sequence[str] = K
         keys,
         when_matched=[Clause("delete", is_delete), Clause("update")],
         when_not_matched=[Clause("insert", ~is_delete)],
+        source_unique=True,
     )
 
 
@@ -191,13 +201,14 @@ def sequence_guarded_upsert(target: DataFrame, winners: DataFrame, sequence_colu
 
     A null stored sequence always loses to a non-null one, and a null new
     sequence never wins, so late-arriving older changes cannot overwrite.
+    ``winners`` must hold one row per key (``latest_per_key`` output).
     """
     newer = F.col(f"s.{sequence_column}").isNotNull() & (
         F.col(f"t.{sequence_column}").isNull()
         | (F.col(f"s.{sequence_column}") > F.col(f"t.{sequence_column}"))
     )
     return merge(target, winners, keys, when_matched=[Clause("update", newer)],
-                 when_not_matched=[Clause("insert")])
+                 when_not_matched=[Clause("insert")], source_unique=True)
 
 
 def match_keys(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
