@@ -80,3 +80,34 @@ def next_in_keys(df: DataFrame, keys: Sequence[str], order_column: str, next_col
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_n_{k}"))
     return joined.select(*df.columns, F.when(same, F.col(next_column)).alias(next_column))
+
+
+def prefix_max_within_keys(df: DataFrame, keys: Sequence[str], order_column: str, value_column: str,
+                           out_column: str) -> DataFrame:
+    """Add the max of ``value_column`` over the same key's rows strictly earlier in ``order_column``.
+
+    Rows must be unique per (key, order value). Inside each range partition
+    the running max is a window over (partition, key), so a hot key spread
+    over several partitions is spread over several tasks too. Only the first
+    key of a partition can have rows in earlier partitions; its carried-in
+    max comes from a table with at most one row per partition.
+    """
+    full = [*[F.col(k).asc_nulls_first() for k in keys], F.col(order_column).asc_nulls_first()]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *full).sortWithinPartitions(*full)
+    tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).select(
+        "*", F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_idx"))
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+
+    earlier = Window.partitionBy("_part", *keys).orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.max(value_column).over(earlier))
+
+    firsts = tagged.groupBy("_part").agg(F.min(F.struct("_idx", *keys)).alias("_f")).select(
+        "_part", *[F.col(f"_f.{k}").alias(k) for k in keys])
+    boundary = tagged.join(F.broadcast(firsts.select(*keys).distinct()), list(keys), "left_semi")
+    per_part = boundary.groupBy("_part", *keys).agg(F.max(value_column).alias("_pm"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.withColumn("_carry", F.max("_pm").over(before)).join(firsts, ["_part", *keys], "left_semi")
+    out = local.join(F.broadcast(carried.select("_part", *keys, "_carry")), ["_part", *keys], "left")
+    return out.select(*df.columns, F.greatest("_local", "_carry").alias(out_column))
