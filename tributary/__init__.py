@@ -8,8 +8,14 @@ only handles what is new.
 
 Every operator is a function from DataFrames to DataFrames built from Spark's
 own relational primitives, so Catalyst plans and optimises the whole job.
+The most used entry points are importable from here.
 """
 
+from tributary.operators.changelog import current_state
+from tributary.operators.dedupe import latest_per_key, rank_changes
+from tributary.operators.merge import Clause, apply_deletes, merge, sequence_guarded_upsert, upsert
+from tributary.operators.shape import conform, sql_transform
+from tributary.plans.loads import FileSource, LogSource, TableSink, run_load
 from tributary.schema import (
     BUSINESS_COLUMNS,
     FEED_COLUMNS,
@@ -17,11 +23,27 @@ from tributary.schema import (
     KEY_COLUMNS,
     NON_KEY_COLUMNS,
 )
+from tributary.session import build_session
 
 __all__ = [
     "BUSINESS_COLUMNS",
+    "Clause",
     "FEED_COLUMNS",
     "FILE_COLUMNS",
+    "FileSource",
     "KEY_COLUMNS",
+    "LogSource",
     "NON_KEY_COLUMNS",
+    "TableSink",
+    "apply_deletes",
+    "build_session",
+    "conform",
+    "current_state",
+    "latest_per_key",
+    "merge",
+    "rank_changes",
+    "run_load",
+    "sequence_guarded_upsert",
+    "sql_transform",
+    "upsert",
 ]
