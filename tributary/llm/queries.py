@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import packing, sharding, tokens
+from tributary.llm import decontaminate, packing, sharding, tokens
 from tributary.llm.common import work_path
 
 
@@ -30,3 +30,10 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "token-files")
     tokens.write_token_files(documents(spark, root), path, tokens.default_tokenizer())
     return tokens.token_spans(spark, path)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Measure how much of every document repeats benchmark items, in windows of 13 words."""
+    found = decontaminate.benchmark_overlap(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
