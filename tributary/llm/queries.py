@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import decontaminate, packing, sharding, tokens
+from tributary.llm import decontaminate, near_duplicates, packing, sharding, tokens
 from tributary.llm.common import work_path
 
 
@@ -37,3 +37,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.benchmark_overlap(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share four fifths of their two-word shingles; one of each group is kept."""
+    return near_duplicates.near_duplicates(documents(spark, root), shingle=2)
