@@ -85,3 +85,15 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         out += words[k:len(words) - size + 1 + k]
         out ^= out >> np.uint64(29)
     return out * MIX
+
+
+def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
+    """About ``most`` labelled rows (doc_id and the label) that models may learn from, all if there are fewer.
+
+    The rows are chosen by a hash of their id, so the same ones come each time.
+    """
+    usable = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+              .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out("doc_id"))
+              .dropDuplicates(["doc_id"]))
+    share = min(1.0, most / max(1, usable.count()))
+    return usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import decontaminate, near_duplicates, packing, sharding, tokens
-from tributary.llm.common import work_path
+from tributary.llm import (
+    decontaminate,
+    language,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    tokens,
+)
+from tributary.llm.common import held_out, work_path
+
+KEEP_SCORE = 0.3  # quality from which a document counts as good
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -42,3 +53,26 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share four fifths of their two-word shingles; one of each group is kept."""
     return near_duplicates.near_duplicates(documents(spark, root), shingle=2)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by base checks and by rules learned from labelled ones."""
+    judged = quality_rules.judge_quality(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality with a model learned outside the held-out fifth."""
+    docs = documents(spark, root)
+    model = quality_model.fit(docs, spark.read.parquet(f"{root}/labels.parquet"), "n_chars")
+    scored = quality_model.score_quality(docs.select("doc_id", "text", "n_chars"), model, "n_chars")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Tell every document's language from profiles learned outside the held-out fifth."""
+    docs = documents(spark, root)
+    found = language.detect_language(docs, language.learn_profiles(docs))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
