@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tributary.llm import (
     decontaminate,
+    html_text,
     language,
+    line_dedup,
     near_duplicates,
     packing,
     quality_model,
@@ -76,3 +78,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     found = language.detect_language(docs, language.learn_profiles(docs))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return html_text.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages of 50 words or more that an earlier document has."""
+    return line_dedup.remove_repeated_passages(documents(spark, root))
