@@ -22,7 +22,6 @@ NEIGHBOURS = 64  # how far a document looks ahead in one tree's order
 BLOCK = 2048  # shingles hashed at once
 _RANDOM = np.random.RandomState(7)
 MULTIPLIERS = (_RANDOM.randint(0, 2 ** 31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1))
-SURE = 0.92  # at this estimate a link hardly ever fails the check
 
 
 def spaced_words(text: str | None) -> list[bytes]:
@@ -69,14 +68,15 @@ def forest(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
-            signs = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(n, TREES, DEPTH * 4)
+            signs = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, TREES, DEPTH * 4)
             sketches = pa.array([s.tobytes() for s in signs.reshape(n, -1)[:, 3::4]], pa.binary())
             for tree in range(TREES):
-                yield pa.record_batch([pa.array(np.full(n, tree, np.int32)), batch.column(0),
+                yield pa.record_batch([pa.array(np.full(n, tree, np.int32)), batch.column(0), batch.column(1),
                                        pa.array([s.tobytes() for s in signs[:, tree]], pa.binary()), sketches],
-                                      names=["tree", "doc_id", "key", "sketch"])
+                                      names=["tree", "doc_id", "component", "key", "sketch"])
 
-    return sets.select("doc_id", "signature").mapInArrow(run, "tree int, doc_id long, key binary, sketch binary")
+    return sets.select("doc_id", "component", "signature").mapInArrow(
+        run, "tree int, doc_id long, component long, key binary, sketch binary")
 
 
 def _root(parent: list[int], node: int) -> int:
@@ -86,14 +86,15 @@ def _root(parent: list[int], node: int) -> int:
     return node
 
 
-def candidates(trees: DataFrame, least: float) -> DataFrame:
-    """Pairs that stand close in a tree's order and whose signatures agree in a share of ``least`` or more.
+def candidates(trees: DataFrame, least: float, spanning: bool) -> DataFrame:
+    """Pairs of different components that stand close in a tree's order and agree in a share of ``least`` or more.
 
     Sorting a tree's keys puts those with the longest common prefix side by
     side. A row meets every row of its region (the keys that share the first
     hashes) while the region is small; in a crowded one it meets the
-    neighbours that share the most, so the depth follows the crowd. Of pairs
-    that are all but sure, those that join parts not yet joined are enough.
+    neighbours that share the most, so the depth follows the crowd. With
+    ``spanning``, the most alike pairs that hold a region together stand for
+    the others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +102,13 @@ def candidates(trees: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             n = batch.num_rows
             tree = batch.column(0).to_numpy().astype(np.uint32)
-            ids = batch.column(1).to_numpy()
-            keys = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(n, DEPTH)[:, :SHALLOWEST]
-            region = np.concatenate([tree[:, None], keys], axis=1)
-            sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(n, -1)
+            keys = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint32).reshape(n, DEPTH)[:, :SHALLOWEST]
+            rows = (np.concatenate([tree[:, None], keys], axis=1), batch.column(1).to_numpy(), batch.column(2).to_numpy(),
+                    np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(n, -1))
             if tail is not None:
-                region, ids, sketch = (np.concatenate([a, b]) for a, b in zip(tail, (region, ids, sketch)))
+                rows = tuple(np.concatenate([a, b]) for a, b in zip(tail, rows))
+            region, ids, component, sketch = rows
+            tail = tuple(x[-NEIGHBOURS:] for x in rows)
             edge = np.flatnonzero((region[1:] != region[:-1]).any(axis=1)) + 1
             ends = np.repeat(np.append(edge, len(ids)), np.diff(np.concatenate([[0], edge, [len(ids)]])))
             lefts, rights, agrees = [], [], []
@@ -115,30 +117,31 @@ def candidates(trees: DataFrame, least: float) -> DataFrame:
                 left = left[left + step < ends[left]]
                 if not len(left):
                     break
-                agree = (sketch[left] == sketch[left + step]).mean(axis=1)
+                apart = left[component[left] != component[left + step]]
+                agree = (sketch[apart] == sketch[apart + step]).mean(axis=1)
                 good = agree >= least
-                lefts.append(left[good])
-                rights.append(left[good] + step)
+                lefts.append(apart[good])
+                rights.append(apart[good] + step)
                 agrees.append(agree[good])
-            tail = tuple(x[-NEIGHBOURS:] for x in (region, ids, sketch))
             if not lefts:
                 continue
             left, right, agree = map(np.concatenate, (lefts, rights, agrees))
-            parent, keep = list(range(len(ids))), []
-            for k in np.argsort(-agree, kind="stable").tolist():
-                a, b = _root(parent, int(left[k])), _root(parent, int(right[k]))
-                if a != b:
-                    keep.append(k)
-                    if agree[k] >= SURE:
+            if spanning:
+                parent, keep = list(range(len(ids))), []
+                for k in np.argsort(-agree, kind="stable").tolist():
+                    a, b = _root(parent, int(left[k])), _root(parent, int(right[k]))
+                    if a != b:
+                        keep.append(k)
                         parent[a] = b
-            a, b = ids[left[keep]], ids[right[keep]]
-            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                left, right = left[keep], right[keep]
+            yield pa.record_batch([pa.array(np.minimum(ids[left], ids[right])), pa.array(np.maximum(ids[left], ids[right]))],
+                                  names=["a", "b"])
 
     ordered = trees.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key")
-    return ordered.mapInArrow(run, "a long, b long").where("a <> b").distinct()
+    return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share at least ``percent`` in a hundred."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +157,6 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                     keep.append(k)
             yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).take(pa.array(keep, pa.int32()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     first = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = first.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -174,10 +176,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     signed = saved(signatures(docs, shingle), "signatures")
     sets = saved(signed.where(F.col("set_key").isNotNull()).groupBy("set_key")
                  .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "shingle-sets")
-    # 128 hashes estimate a share of 0.8 with a deviation of 0.035.
-    pairs = saved(candidates(forest(sets), percent / 100 - 0.14), "candidates")
-    links = confirmed(pairs, docs, shingle, percent)
-    parts = connected_components(links).withColumnRenamed("node", "doc_id")
+    least = percent / 100 - 0.14  # 128 hashes estimate a share of 0.8 with a deviation of 0.035
+    pairs = saved(candidates(forest(sets.withColumn("component", F.col("doc_id"))), least, spanning=True), "candidates")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi"),
+                  "candidate-texts")
+    links = saved(confirmed(pairs, texts, shingle, percent), "links")
+    # What the spanning pairs left apart is compared pair by pair.
+    joined = connected_components(links.union(involved.select("doc_id", "doc_id"))).withColumnRenamed("node", "doc_id")
+    rest = candidates(forest(sets.select("doc_id", "signature").join(joined, "doc_id")), least, spanning=False)
+    rest = saved(rest.join(pairs, ["a", "b"], "left_anti"), "more-candidates")
+    parts = connected_components(links.union(confirmed(rest, texts, shingle, percent))).withColumnRenamed("node", "doc_id")
     classes = (sets.select("set_key", "doc_id").join(parts, "doc_id", "left")
                .select("set_key", F.coalesce("component", "doc_id").alias("component")))
     component = F.coalesce("component", "doc_id")
