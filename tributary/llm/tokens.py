@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import zlib
 from collections.abc import Iterator
+from struct import pack
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tributary.llm.common import CACHED_WORDS, saved
+from tributary.llm.common import saved
 
 END_ID = 0  # closes every document
-# A run of white space belongs to the word after it, so a byte-level tokenizer
-# that splits words itself never joins characters across these pieces.
-PIECES = re.compile(r"\s*\S+|\s+").findall
+REMEMBERED = 150_000  # words of each of an encoder's two memories
+# Pieces across which a byte-level tokenizer that splits words itself never
+# joins characters: white space goes with what follows it, and a run of Latin
+# letters ends at a space or an ASCII mark.
+PIECES = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s!-/:-@\[-`{-~]|\Z)|\s*\S+|\s+").findall
 # Python counts these separators as white space, the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]").search
 
@@ -29,6 +34,41 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write for bytes: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+class Words(dict):
+    """Token ids of words, encoded on first sight.
+
+    When the memory is full it becomes the older one, and words met again move
+    back from there: frequent words stay, rare ones are forgotten.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.older, self.letters = tokenizer, {}, _byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():  # one word to the tokenizer
+                spelled = piece.encode().decode("latin-1").translate(self.letters)
+                found = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+            else:
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = pack(f"<{len(found)}I", *found)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        if len(piece) < 100:
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit token ids.
 
@@ -41,36 +81,37 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
-        split = config.get("pre_tokenizer") or {}
+        split, model = config.get("pre_tokenizer") or {}, config["model"]
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not config.get("normalizer"))
+                        and not split.get("add_prefix_space") and not config.get("normalizer")
+                        and model.get("type") == "BPE" and not model.get("dropout"))
         self.special = [t["content"] for t in config.get("added_tokens", [])]
-        self.words: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.words = Words(self.tokenizer)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
         if not self.by_word or any(s in text for s in self.special) or SEPARATORS(text):
-            return self.whole(text)
-        pieces, words = PIECES(text), self.words
-        new = set(pieces).difference(words)
-        if new:
-            if len(words) + len(new) > CACHED_WORDS:
-                words.clear()
-                new = set(pieces)
-            for piece in new:
-                words[piece] = self.whole(piece)
-        return b"".join(map(words.__getitem__, pieces))
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.words.__getitem__, PIECES(text)))
+
+
+def process_encoder(path: str) -> Encoder:
+    """The encoder of this worker process, with the words it knows.
+
+    A task's functions arrive anew each time, so it is kept where modules are.
+    """
+    kept = vars(sys.modules.setdefault("tributary_encoders", ModuleType("tributary_encoders")))
+    if path not in kept:
+        kept[path] = Encoder(path)
+    return kept[path]
 
 
 def encode(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Documents (doc_id, text) as (doc_id, tokens), each closed by ``end_id``; a null text is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = process_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             coded = [encoder(t.as_py()) + end for t in batch.column(1)]
             ends = np.cumsum([0] + [len(c) // 4 for c in coded], dtype=np.int32)
