@@ -183,10 +183,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                   "candidate-texts")
     links = saved(confirmed(pairs, texts, shingle, percent), "links")
     # What the spanning pairs left apart is compared pair by pair.
-    joined = connected_components(links.union(involved.select("doc_id", "doc_id"))).withColumnRenamed("node", "doc_id")
+    joined = saved(connected_components(links.union(involved.select("doc_id", "doc_id"))).toDF("doc_id", "component"), "components")
     rest = candidates(forest(sets.select("doc_id", "signature").join(joined, "doc_id")), least, spanning=False)
     rest = saved(rest.join(pairs, ["a", "b"], "left_anti"), "more-candidates")
-    parts = connected_components(links.union(confirmed(rest, texts, shingle, percent))).withColumnRenamed("node", "doc_id")
+    side = joined.select(F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+    found = (confirmed(rest, texts, shingle, percent).join(side, "a")
+             .join(side.toDF("b", "component_b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    merged = connected_components(found).toDF("component", "merged")
+    parts = joined.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component"))
     classes = (sets.select("set_key", "doc_id").join(parts, "doc_id", "left")
                .select("set_key", F.coalesce("component", "doc_id").alias("component")))
     component = F.coalesce("component", "doc_id")
