@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tributary.llm.common import saved
 
 END_ID = 0  # closes every document
-REMEMBERED = 150_000  # words of each of an encoder's two memories
+REMEMBERED = 400_000  # words of each of an encoder's two memories
 # Pieces across which a byte-level tokenizer that splits words itself never
 # joins characters: white space goes with what follows it, and a run of Latin
 # letters ends at a space or an ASCII mark.
