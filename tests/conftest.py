@@ -4,15 +4,10 @@ import tempfile
 
 import duckdb
 import pytest
-from rowcompare import assert_same_rows, rows_of
 
 from tributary.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="tributary-tests-")
@@ -40,5 +35,3 @@ def duck_for():
 
     return connect
 
-
-__all__ = ["assert_same_rows", "data_dir", "rows_of"]

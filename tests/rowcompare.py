@@ -1,6 +1,7 @@
 """Multiset comparison of query results, tolerant to float rounding."""
 
 import math
+import os
 
 import pandas as pd
 
@@ -45,3 +46,7 @@ def assert_same_rows(spark_df, duck_rel_or_rows, columns=None):
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -9,7 +9,7 @@ each scale.
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tributary.operators import dedupe, merge
 from tributary.session import read_table
 

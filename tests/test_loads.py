@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tributary.plans import file_jobs
-from tributary.plans.loads import FileSource, TableSink, run_load
+from tributary.plans.loads import FileSource, LogSource, TableSink, run_load
 from tributary.schema import FEED_COLUMNS, SILVER_SCHEMA
 from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables
@@ -184,14 +184,69 @@ def test_strict_partition_values_reject_empty_strings(spark, work):
     assert silver(spark, name)[0][6] is None
 
 
-def test_finish_rewrite_is_idempotent(spark, work):
-    name = new_table(spark, work, [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None)])
-    winners = spark.createDataFrame([(1, 1, "b", 2.0, 1, "2024-01-01", "TX", "g", None)], SILVER_SCHEMA)
+KEYS = ["invoiceid", "itemid"]
+
+
+def test_crash_in_the_partition_swap_loses_nothing(spark, work, monkeypatch):
+    """The table loses a partition in mid-swap, as a crash between deleting and moving files leaves it."""
+    name = new_table(spark, work, [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None),
+                                   (2, 2, "untouched", 1.0, 1, "2024-01-01", "CA", "g", None)])
+    winners = spark.createDataFrame([(1, 1, "b", 2.0, 1, "2024-01-01", "CA", "g", None)], SILVER_SCHEMA)
     staging = os.path.join(work, "stage")
-    tables.upsert_rewrite(spark, winners, name, ["invoiceid", "itemid"], staging)
-    once = silver(spark, name)
-    tables.finish_rewrite(spark, name, staging)
-    assert silver(spark, name) == once == [(1, 1, "b", 2.0, 1, "2024-01-01", "TX", "g", None)]
+
+    def crash(*_):
+        for f in glob.glob(os.path.join(work, name, "destinationstate=CA", "*.parquet")):
+            os.remove(f)
+        raise RuntimeError("crash")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "finish_rewrite", crash)
+        with pytest.raises(RuntimeError, match="crash"):
+            tables.upsert_rewrite(spark, winners, name, KEYS, staging)
+    spark.catalog.refreshTable(name)
+    later = spark.createDataFrame([(3, 3, "c", 1.0, 1, "2024-01-01", "TX", "g", None)], SILVER_SCHEMA)
+    tables.upsert_rewrite(spark, later, name, KEYS, staging)
+    assert silver(spark, name) == [(1, 1, "b", 2.0, 1, "2024-01-01", "CA", "g", None),
+                                   (2, 2, "untouched", 1.0, 1, "2024-01-01", "CA", "g", None),
+                                   (3, 3, "c", 1.0, 1, "2024-01-01", "TX", "g", None)]
+    tables.recover_rewrites(spark, name, staging)
+    assert len(silver(spark, name)) == 3
+
+
+@pytest.mark.parametrize("partition", [[], ["day"], ["part"]])
+def test_upserts_into_any_partitioning(spark, work, partition):
+    name = f"sink_{os.path.basename(work).replace('-', '_')}_{len(partition)}_{''.join(partition)}"
+    rows = spark.sql("SELECT id, int(id % 3) part, date_add(date'2024-01-01', int(id % 2)) day, 'old' v FROM range(6)")
+    tables.ensure_table(spark, name, rows.schema, os.path.join(work, name), partition)
+    tables.append(spark, rows, name)
+    batch = spark.sql("SELECT 1L id, 7 part, date'2025-01-01' day, 'new' v UNION ALL SELECT 4L, null, null, 'new'")
+    tables.upsert_rewrite(spark, batch, name, ["id"], os.path.join(work, "stage"))
+    found = {r["id"]: (r["part"], r["v"]) for r in spark.table(name).collect()}
+    assert found == {0: (0, "old"), 1: (7, "new"), 2: (2, "old"), 3: (0, "old"), 4: (None, "new"), 5: (2, "old")}
+    assert spark.table(name).count() == 6
+
+
+def test_merge_after_a_transform_that_names_its_columns(spark, work):
+    raw = zone(work)
+    write_file(raw, "2024/01/03/odd[1]{a}.csv", [line("U", "2024-01-05 00:00:00", 1, 1)], 1_704_300_000)
+    name = new_table(spark, work)
+    sink = TableSink(name=name, mode="merge", staging_root=os.path.join(work, "staging"))
+    query = f"SELECT {', '.join(f.name for f in SILVER_SCHEMA.fields)}, replicadmstimestamp FROM temp_view"
+    source = file_jobs.csv_source(raw, os.path.join(work, "ledger"))
+    assert run_load(spark, source, sink, transform=query).committed
+    assert {(r[0], r[1]) for r in silver(spark, name)} == {(1, 1), (2, 1)}
+
+
+def test_first_merge_on_read_load_then_table_source_merge(spark, work):
+    log, history = os.path.join(work, "log"), os.path.join(work, "history")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields) + ", op string"
+    sink = TableSink(mode="merge", table_type="MOR", order_by=["price"], log_path=log, history_path=history)
+    for price, op in ((9.0, "I"), (1.0, "U")):
+        sink.write(spark, spark.createDataFrame([(1, 1, "a", price, 1, "2024-01-01", "CA", "g", None, op)], columns))
+    name = new_table(spark, work)
+    source = LogSource(log, history, "job", os.path.join(work, "progress"))
+    run_load(spark, source, TableSink(name=name, mode="merge", staging_root=os.path.join(work, "staging")))
+    assert silver(spark, name) == [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None)]
 
 
 def test_log_rows_are_invisible_until_committed(spark, work):

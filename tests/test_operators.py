@@ -223,7 +223,7 @@ def test_check_required_counts_nulls_not_blanks(spark):
 def test_approximate_reports_stay_within_bounds(spark):
     import os
 
-    from conftest import data_dir
+    from rowcompare import data_dir
     from tributary.session import read_table
 
     df = read_table(spark, data_dir("sf0.01"), "order_changes")

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from rowcompare import data_dir
 from tributary.operators import dedupe, merge
 from tributary.plans import table_jobs
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from rowcompare import assert_same_rows, data_dir
 from tributary.plans import oracle, table_jobs, write_jobs
 
 SCALES = ["sf0.01", "odd"]

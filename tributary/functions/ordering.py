@@ -33,19 +33,6 @@ def feed_order_columns(columns: Sequence[str]) -> list[str]:
     return known + [c for c in columns if c not in known]
 
 
-def rank_struct(columns: Sequence[str], alias: str = "_rank") -> Column:
-    """A struct whose ordering is "greater wins, nulls lowest" over ``columns``."""
-    return F.struct(*[F.col(c) for c in columns]).alias(alias)
-
-
 def newest_first(columns: Sequence[str]) -> list[Column]:
     """Sort expressions putting the winner first: each column descending, nulls last."""
     return [F.col(c).desc_nulls_last() for c in columns]
-
-
-def null_safe_equal(columns: Sequence[str], left: str, right: str) -> Column:
-    """True when every column is equal on both sides, nulls equal to nulls."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond

@@ -10,8 +10,6 @@ idempotent for a replayed batch, appends are not.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -29,6 +27,7 @@ from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables
 from tributary.sources import files as file_source
 
+COMMIT_ORDER = ("made_current_at", "snapshot_id")
 LEDGER_FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint"
 
 
@@ -83,6 +82,7 @@ class LogSource:
 
     ``inc`` reads the appends after the recorded snapshot up to the latest
     one; ``full`` (and a first run) reads every committed row up to the latest.
+    Rows carry their snapshot's commit time, which orders them in a merge.
     """
 
     log_path: str
@@ -113,10 +113,12 @@ class LogSource:
         log = spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(self.history_path)
         through = spark.createDataFrame([(b["hi_id"], b["hi_time"])], "snapshot_id bigint, made_current_at timestamp_ntz")
+        times = history.select("snapshot_id", "made_current_at")
         if b["lo_id"] is None:
-            return changelog.rows_between(log, history, through=through, operations=None)
+            return changelog.rows_between(log, history, through=through, operations=None).join(times, "snapshot_id")
         after = spark.createDataFrame([(b["lo_id"], b["lo_time"])], "snapshot_id bigint, made_current_at timestamp_ntz")
-        return changelog.rows_between(log, history, after=after, through=through, operations=["append"])
+        rows = changelog.rows_between(log, history, after=after, through=through, operations=["append"])
+        return rows.join(times, "snapshot_id")
 
     def commit(self, spark: SparkSession, fixed: DataFrame) -> None:
         hi = fixed.select(F.col("hi_id").alias("snapshot_id"), F.col("hi_time").alias("made_current_at"))
@@ -143,21 +145,31 @@ class TableSink:
     history_path: str | None = None
     delete_flag: str = "D"
 
+    def _order(self, batch: DataFrame) -> list[str]:
+        """Commit order for rows of a change log, then the configured columns that the batch has."""
+        return [c for c in (*COMMIT_ORDER, *self.order_by) if c in batch.columns]
+
     def write(self, spark: SparkSession, batch: DataFrame) -> None:
+        if self.name and self.staging_root:
+            tables.recover_rewrites(spark, self.name, self.staging_root)
         if self.mode == "append":
             tables.append(spark, batch, self.name, required=self.keys)
         elif self.mode == "overwrite":
             tables.overwrite(spark, batch, self.name, required=self.keys)
         elif self.mode == "merge" and self.table_type == "COW":
             columns = spark.table(self.name).columns
-            winners = latest_per_key(batch, self.keys, self.order_by, columns=columns)
-            staging = os.path.join(self.staging_root, f"rewrite-{uuid.uuid4().hex[:12]}")
-            tables.upsert_rewrite(spark, winners, self.name, self.keys, staging, required=self.keys)
+            winners = latest_per_key(batch, self.keys, self._order(batch), columns=[c for c in columns if c in batch.columns])
+            tables.upsert_rewrite(spark, winners, self.name, self.keys, self.staging_root, required=self.keys)
         elif self.mode == "merge" and self.table_type == "MOR":
             cols = [f.name for f in LOG_SCHEMA.fields[1:-1]]
-            winners = latest_per_key(batch, self.keys, self.order_by, columns=[*cols, OP_COLUMN])
+            flags = {"deleted": F.col("deleted")} if "deleted" in batch.columns else {}
+            if OP_COLUMN in batch.columns:
+                flags = {"deleted": F.col(OP_COLUMN) == F.lit(self.delete_flag)}
+            absent = {c: F.lit(None) for c in [*cols, "deleted"] if c not in batch.columns}
+            winners = latest_per_key(batch.withColumns({**absent, **flags}), self.keys, self._order(batch),
+                                     columns=[*cols, "deleted"])
             checked = enforce_required(winners, self.keys)
-            deleted = F.coalesce(F.col(OP_COLUMN) == F.lit(self.delete_flag), F.lit(False))
+            deleted = F.coalesce(F.col("deleted").cast("boolean"), F.lit(False))
             log_sink.append_changes(spark, self.log_path, self.history_path, checked, deleted)
         else:
             raise ValueError(f"unsupported sink mode {self.mode!r} / table type {self.table_type!r}")

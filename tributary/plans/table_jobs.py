@@ -60,8 +60,13 @@ def rank_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Rank every change within its key, then keep rank 1: the newest change with all its columns."""
-    return dedupe.top_ranked(dedupe.rank_changes(_t(spark, root, "order_changes")))
+    """Keep rank 1 of every key's changes: the newest change with all its columns.
+
+    The filter stands on the rank itself, so each task keeps its own first
+    rows before the shuffle.
+    """
+    changes = _t(spark, root, "order_changes")
+    return dedupe.latest_per_key(changes, columns=changes.columns)
 
 
 def cdc_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -106,6 +111,7 @@ def merge_custom(spark: SparkSession, root: str) -> DataFrame:
         winners,
         when_matched=[merge.Clause("delete", "s.op = 'D'"), merge.Clause("update", changed)],
         when_not_matched=[merge.Clause("insert", "s.op <> 'D'")],
+        source_unique=True,
     )
 
 

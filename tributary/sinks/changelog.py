@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.changelog import current_state
 from tributary.schema import BUSINESS_COLUMNS, LOG_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.sinks.tables import path_exists
 
 
 def new_snapshot_id() -> int:
@@ -29,7 +30,10 @@ def _commit_time(history: DataFrame):
 
 def commit_snapshot(spark: SparkSession, history_path: str, snapshot_id: int, operation: str) -> DataFrame:
     """Append one committed snapshot to the history; returns it as a one-row DataFrame."""
-    history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path)
+    if path_exists(spark, history_path):
+        history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path)
+    else:  # the first write creates the history
+        history = spark.createDataFrame([], SNAPSHOTS_SCHEMA)
     row = spark.range(1).select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
                                 _commit_time(history).alias("made_current_at"),
                                 F.lit(operation).alias("operation"))

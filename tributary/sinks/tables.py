@@ -7,14 +7,17 @@ declared column order, types and partitioning always win over the batch's.
 
 Parquet tables have no atomic commit. A copy-on-write upsert therefore stages
 the merged rows of the affected partitions first, then replaces exactly those
-partitions from the staged copy; a crash in between is finished by applying
-the staged copy again (``finish_rewrite``).
+partitions from the staged copy. Every table has its place below the staging
+root; a rewrite that a crash cut short is finished from there before the table
+is read or written again (``recover_rewrites``).
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -102,7 +105,8 @@ def empty_partition_values(df: DataFrame, partition_by: Sequence[str], reject: b
     stored as null explicitly, so what is written is what reads back.
     """
     out = df
-    for p in partition_by:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    for p in texts.intersection(partition_by):
         empty = F.col(p) == F.lit("")
         if reject:
             value = F.raise_error(F.lit(f"empty string in partition column {p}")).cast("string")
@@ -150,7 +154,14 @@ def overwrite(spark: SparkSession, df: DataFrame, name: str, required: Sequence[
 
 
 def _partition_values(df: DataFrame, column: str) -> list:
-    return [r[0] for r in df.select(column).distinct().collect()]
+    """The column's distinct values as text, null for null."""
+    return [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def _in_partitions(column: str, values: list):
+    """Rows of these partitions; a test of the partition column alone, so others are not scanned."""
+    found = F.col(column).cast("string").isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(None in values))
 
 
 def _hadoop_fs(spark: SparkSession, location: str):
@@ -178,73 +189,72 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def _staged_partitions(spark: SparkSession, location: str, column: str) -> set:
-    """Partition values present in a staged, partitioned folder, from its directory names."""
-    jvm, path, fs = _hadoop_fs(spark, location)
+def _rewrites(staging_root: str, name: str) -> str:
+    return os.path.join(staging_root, "rewrites", name)
+
+
+def recover_rewrites(spark: SparkSession, name: str, staging_root: str) -> None:
+    """Finish the table's rewrites that were staged in full but not applied in full."""
+    _, path, fs = _hadoop_fs(spark, _rewrites(staging_root, name))
     if not fs.exists(path):
-        return set()
-    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    values = set()
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(column + "="):
-            raw = utils.unescapePathName(name[len(column) + 1:])
-            values.add(None if raw == utils.DEFAULT_PARTITION_NAME() else raw)
-    return values
-
-
-def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Sequence[str], staging: str,
+        return
+    for staging in sorted(st.getPath().toString() for st in fs.listStatus(path)):
+        if (path_exists(spark, os.path.join(staging, "manifest.json"))
+                and not path_exists(spark, os.path.join(staging, "applied"))):
+            finish_rewrite(spark, name, staging)
+
+
+def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Sequence[str], staging_root: str,
                    required: Sequence[str] = ()) -> list:
     """Copy-on-write upsert touching only the partitions the batch affects.
 
     The affected partitions are those a winner lands in and those holding a
-    target row whose key has a winner (its old copy must go). Their merged rows
-    are staged under ``staging`` (a new folder for each rewrite) together with
-    the list of partition values, then applied with ``finish_rewrite``. Other partitions' files are never
-    touched, and the target scan reads only the affected partitions. Only
-    partition values reach the driver. Returns those values.
+    target row whose key has a winner (its old copy must go). The winners are
+    written once, so every step sees the same ones; the merged rows and then
+    the list of partitions are staged beside them and applied with
+    ``finish_rewrite``. Other partitions' files are never touched. A table
+    without partitions is replaced whole. Returns the affected partitions'
+    values as text.
     """
     parts = partition_columns(spark, name)
-    if len(parts) != 1:
-        raise ValueError("upsert_rewrite needs a table partitioned by exactly one column")
-    p = parts[0]
+    if len(parts) > 1:
+        raise ValueError("upsert_rewrite needs a table with at most one partition column")
+    recover_rewrites(spark, name, staging_root)
+    staging = os.path.join(_rewrites(staging_root, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+    prepare(spark, winners, name, required).write.parquet(os.path.join(staging, "winners"))
     target = spark.table(name)
-    winners = prepare(spark, winners, name, required)
-    affected = _partition_values(partitions_to_rewrite(target, winners, keys, p), p)
-    if not affected:
-        return affected
-    in_affected = F.lit(False)
-    for v in affected:
-        in_affected = in_affected | F.col(p).eqNullSafe(F.lit(v))
-    merged = upsert(target.where(in_affected), winners, keys)
-    merged.hint("rebalance", p).write.mode("errorifexists").partitionBy(p).parquet(os.path.join(staging, "rows"))
-    write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"column": p, "values": affected}))
-    finish_rewrite(spark, name, staging)
+    winners = spark.read.schema(target.schema).parquet(os.path.join(staging, "winners"))
+    affected = []
+    if parts:
+        affected = _partition_values(partitions_to_rewrite(target, winners, keys, parts[0]), parts[0])
+        target = target.where(_in_partitions(parts[0], affected))
+    if affected or not parts and not winners.isEmpty():
+        upsert(target, winners, keys).write.parquet(os.path.join(staging, "rows"))
+        write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"values": affected}))
+        finish_rewrite(spark, name, staging)
+    _, path, fs = _hadoop_fs(spark, staging)  # made by this call
+    fs.delete(path, True)
     return affected
 
 
 def finish_rewrite(spark: SparkSession, name: str, staging: str) -> None:
     """Apply a staged rewrite: replace each affected partition with its staged rows.
 
-    Idempotent, so a run that crashed after staging (or during the apply) is
-    completed by calling it again with the same staging folder.
+    Idempotent, so a run that crashed during the apply is completed by calling
+    it again with the same staging folder.
     """
-    manifest = json.loads(read_text(spark, os.path.join(staging, "manifest.json")))
-    p, affected = manifest["column"], manifest["values"]
+    affected = json.loads(read_text(spark, os.path.join(staging, "manifest.json")))["values"]
     table = spark.table(name)
-    rows_path = os.path.join(staging, "rows")
-    present = _staged_partitions(spark, rows_path, p)
-    if present:
-        schema = T.StructType([f for f in table.schema.fields if f.name != p] + [table.schema[p]])
-        staged = spark.read.schema(schema).parquet(rows_path).select(*table.columns)
-        with overwrite_mode(spark, "dynamic"):
-            staged.write.insertInto(name, overwrite=True)
-    data_cols = [c for c in table.columns if c != p]
+    parts = partition_columns(spark, name)
+    staged = spark.read.schema(table.schema).parquet(os.path.join(staging, "rows")).select(*table.columns)
+    with overwrite_mode(spark, "dynamic" if parts else "static"):
+        laid_out(spark, staged, name).write.insertInto(name, overwrite=True)
+    emptied = set(affected).difference(_partition_values(staged, parts[0])) if parts else ()
     empty_select = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS {_quote(c)}"
-                             for c in data_cols)
+                             for c in table.columns if c not in parts)
     with overwrite_mode(spark, "static"):
-        for v in affected:
-            if v not in present:
-                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_quote(p)} = {_sql_literal(v)}) "
-                          f"SELECT {empty_select} WHERE false")
+        for v in emptied:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_quote(parts[0])} = {_sql_literal(v)}) "
+                      f"SELECT {empty_select} WHERE false")
+    write_text(spark, os.path.join(staging, "applied"), "")
     spark.catalog.refreshTable(name)

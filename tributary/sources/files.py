@@ -16,6 +16,7 @@ pass over the files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,11 @@ def _with_file_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which take some characters of file names for patterns."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None,
              options: dict | None = None, with_files: bool = True) -> DataFrame:
     """Read CSV files with the given options; ``schema`` None lets the reader infer types.
@@ -145,7 +151,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType | N
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    df = reader.csv(list(paths))
+    df = reader.csv([literal_path(p) for p in paths])
     return _with_file_columns(df) if with_files else df
 
 
@@ -155,7 +161,7 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: T.StructType
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(*paths)
+    df = reader.parquet(*map(literal_path, paths))
     return _with_file_columns(df) if with_files else df
 
 
