@@ -19,6 +19,7 @@ TREES = 16
 DEPTH = 8  # hashes in a tree's sort key
 SHALLOWEST = 4  # hashes that candidates share at least
 NEIGHBOURS = 64  # how far a document looks ahead in one tree's order
+FINE = 512  # hashes that judge the pairs of crowded regions
 BLOCK = 2048  # shingles hashed at once
 _RANDOM = np.random.RandomState(7)
 MULTIPLIERS = (_RANDOM.randint(0, 2 ** 31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1))
@@ -34,12 +35,12 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(words, size))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least of each of the forest's hashes over a set of shingles."""
+def signature(shingles: np.ndarray, multipliers: np.ndarray = MULTIPLIERS) -> np.ndarray:
+    """The least of each of several hashes over a set of shingles."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(MULTIPLIERS), 0xFFFFFFFF, np.uint32)
+    least = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
     for k in range(0, len(low), BLOCK):
-        np.minimum(least, (MULTIPLIERS[:, None] * low[None, k:k + BLOCK]).min(axis=1), out=least)
+        np.minimum(least, (multipliers[:, None] * low[None, k:k + BLOCK]).min(axis=1), out=least)
     return least
 
 
@@ -62,20 +63,39 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
+def fine_sketches(texts: DataFrame, shingle: int) -> DataFrame:
+    """A byte each of ``FINE`` further hashes of a document's set, for estimates with half the deviation."""
+    multipliers = np.random.RandomState(8).randint(0, 2 ** 31, FINE).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [(signature(shingle_set(hashes.of(spaced_words(t.as_py())), shingle), multipliers) & np.uint32(255))
+                     .astype(np.uint8).tobytes() for t in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "sketch"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, sketch binary")
+
+
 def forest(sets: DataFrame) -> DataFrame:
-    """One row per tree and set: the tree's share of the signature as sort key, and a byte of every hash."""
+    """One row per tree and set: the tree's share of the signature as sort key, and the set's sketch.
+
+    Sets without a ``sketch`` get one byte of every hash of their signature.
+    """
+    given = "sketch" in sets.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             signs = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(n, TREES, DEPTH * 4)
-            sketches = pa.array([s.tobytes() for s in signs.reshape(n, -1)[:, 3::4]], pa.binary())
+            sketches = batch.column(3) if given else pa.array(
+                [s.tobytes() for s in signs.reshape(n, -1)[:, 3::4]], pa.binary())
             for tree in range(TREES):
                 yield pa.record_batch([pa.array(np.full(n, tree, np.int32)), batch.column(0), batch.column(1),
                                        pa.array([s.tobytes() for s in signs[:, tree]], pa.binary()), sketches],
                                       names=["tree", "doc_id", "component", "key", "sketch"])
 
-    return sets.select("doc_id", "component", "signature").mapInArrow(
+    return sets.select("doc_id", "component", "signature", *["sketch"] * given).mapInArrow(
         run, "tree int, doc_id long, component long, key binary, sketch binary")
 
 
@@ -184,7 +204,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links = saved(confirmed(pairs, texts, shingle, percent), "links")
     # What the spanning pairs left apart is compared pair by pair.
     joined = saved(connected_components(links.union(involved.select("doc_id", "doc_id"))).toDF("doc_id", "component"), "components")
-    rest = candidates(forest(sets.select("doc_id", "signature").join(joined, "doc_id")), least, spanning=False)
+    fine = sets.select("doc_id", "signature").join(joined, "doc_id").join(fine_sketches(texts, shingle), "doc_id")
+    rest = candidates(forest(saved(fine, "fine-sketches")), percent / 100 - 0.07, spanning=False)  # also four deviations
     rest = saved(rest.join(pairs, ["a", "b"], "left_anti"), "more-candidates")
     side = joined.select(F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
     found = (confirmed(rest, texts, shingle, percent).join(side, "a")
