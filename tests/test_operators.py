@@ -118,6 +118,23 @@ def test_partition_moves_and_rewrite_set(spark):
         [(p, b, w) for p, b, w in [("A", 1, 0), ("B", 0, 1), ("D", 0, 1), (None, 1, 1)]], key=lambda r: str(r[0]))
 
 
+def test_expired_log_keeps_every_later_state(spark):
+    log = spark.createDataFrame([
+        (9, 1, 1, "old", False), (5, 1, 1, "base", False), (5, 2, 1, "gone", True), (9, 2, 1, "x", False),
+        (2, 1, 1, "new", False), (2, 1, 1, "new", False), (77, 3, 1, "uncommitted", False),
+    ], "snapshot_id bigint, invoiceid bigint, itemid int, category string, deleted boolean")
+    snaps = spark.createDataFrame([(9, dt.datetime(2024, 1, 1), "append"), (5, dt.datetime(2024, 1, 2), "replace"),
+                                   (2, dt.datetime(2024, 1, 3), "append")],
+                                  "snapshot_id bigint, made_current_at timestamp_ntz, operation string")
+    base = changelog.latest_snapshot(snaps, as_of="2024-01-02 12:00:00")
+    kept, history = changelog.expire(log, snaps, base, columns=["category"])
+    assert sorted(tuple(r) for r in kept.collect()) == [
+        (2, 1, 1, "new", False), (2, 1, 1, "new", False), (5, 1, 1, "base", False)]
+    assert sorted(r["snapshot_id"] for r in history.collect()) == [2, 5]
+    kept, history = changelog.expire(log, snaps, base.limit(0), columns=["category"])
+    assert kept.count() == 6 and history.count() == 3
+
+
 def test_quarantine_reasons_on_odd_rows(spark):
     schema = "invoiceid bigint, itemid int, category string, price double, quantity int, orderdate string, " \
              "destinationstate string, shippingtype string, referral string, replicadmstimestamp timestamp_ntz"

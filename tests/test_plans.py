@@ -26,7 +26,7 @@ def test_newest_change_limits_groups_before_the_shuffle(spark):
 def test_table_jobs_stay_in_the_jvm(spark):
     root = data_dir("sf0.001")
     for name in ["cdc_upsert", "merge_coverage", "current_state", "late_changes", "scd2_history",
-                 "quarantine_bad_rows", "validate_job_configs", "declared_schema", "sequential_batch_upsert"]:
+                 "log_change_feed", "repair_stale_lines", "validate_job_configs", "declared_schema", "sequential_batch_upsert"]:
         p = plan(getattr(table_jobs, name)(spark, root))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, name
 

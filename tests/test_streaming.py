@@ -76,6 +76,33 @@ def test_dedupe_drops_copies_that_arrive_later(spark):
     assert got.columns == [*FEED_COLUMNS, "landing_file", "file_modified"]
 
 
+def test_dedupe_keeps_the_first_of_several_files_in_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="tributary-stream-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    drop_file(src, "z.parquet", [change("I", 1, 1, 1, "a", landing="/l/z.csv", fmod=9)], 1_700_000_000)
+    many = [change("I", 1, 1, 1, "a", landing="/l/a.csv", fmod=0)] + [change("I", n, 2, n, "b") for n in range(500)]
+    drop_file(src, "a.parquet", many, 1_700_000_100)
+    batch = feed.read_change_stream(spark, src, files_per_batch=10)
+    got = feed.dedupe_deliveries(spark, batch, out, ckpt, partitions=4)
+    assert committed_batches(ckpt) == 1 and got.count() == 501
+    assert [r["landing_file"] for r in got.where("invoiceid = 1").collect()] == ["/l/z.csv"]
+    drop_file(src, "b.parquet", many, 1_699_999_000)  # older than what was read, but it arrives later
+    got = feed.dedupe_deliveries(spark, feed.read_change_stream(spark, src, files_per_batch=10), out, ckpt, partitions=4)
+    assert committed_batches(ckpt) == 2 and got.count() == 501
+    assert [r["landing_file"] for r in got.where("invoiceid = 1").collect()] == ["/l/z.csv"]
+
+
+def test_first_delivery_follows_the_arrival_numbers(spark):
+    work = tempfile.mkdtemp(prefix="tributary-stream-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    for k, name in enumerate(["none", "second", "first"]):
+        drop_file(src, f"{k}.parquet", [change("I", 1, 1, None, "a", landing=name)], 1_700_000_000 + k)
+    arrivals = spark.createDataFrame([(7, "second", T0), (3, "first", T0)],
+                                     "arrival_no bigint, path string, modification_time timestamp_ntz")
+    got = feed.first_deliveries(spark, stream(spark, src), arrivals, out, ckpt, partitions=4)
+    assert [(r["landing_file"], r["arrival_no"]) for r in got.collect()] == [("first", 3)]
+
+
 def test_hourly_counts_include_late_records(spark):
     work = tempfile.mkdtemp(prefix="tributary-stream-")
     src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.dedupe import top_per_group
@@ -67,6 +67,58 @@ def snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] = KEY
     return j.select(*keys, kind.alias("change_type")).where(F.col("change_type").isNotNull())
 
 
+def row_changes(log: DataFrame, snapshots: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
+                columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
+    """What every committed snapshot did to each key: insert, update or delete, with old and new values.
+
+    A key has one image per snapshot, so the window that pairs an image with
+    the one before it is never longer than the history.
+    """
+    images = top_per_group(committed_rows(log, snapshots), ["made_current_at", "snapshot_id", *keys],
+                           [*columns, "deleted"])
+    line = F.when(~F.col("deleted"), F.struct(*columns))
+    earlier = Window.partitionBy(*keys).orderBy("made_current_at", "snapshot_id")
+    both = images.select("snapshot_id", "made_current_at", *keys, line.alias("new"),
+                         F.lag(line).over(earlier).alias("old"))
+    kind = (
+        F.when(F.col("old").eqNullSafe(F.col("new")), None)
+        .when(F.col("old").isNull(), F.lit("insert"))
+        .when(F.col("new").isNull(), F.lit("delete"))
+        .otherwise(F.lit("update"))
+    )
+    return both.withColumn("change_type", kind).where(F.col("change_type").isNotNull()).select(
+        "snapshot_id", "made_current_at", *keys, "change_type",
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in columns])
+
+
+def expire(log: DataFrame, snapshots: DataFrame, base: DataFrame, keys: Sequence[str] = KEY_COLUMNS,
+           columns: Sequence[str] = NON_KEY_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """The log and the history without what no state from snapshot ``base`` on needs.
+
+    Rows of later snapshots stay as they are. Everything up to the base
+    becomes one live row per key, stamped with the base. ``base`` holds one
+    row (snapshot_id, made_current_at), or none: then only uncommitted rows go.
+    """
+    at = base.select(F.struct("made_current_at", "snapshot_id")).scalar()
+    position = F.struct("made_current_at", "snapshot_id")
+    later = rows_between(log, snapshots, after=base, operations=None)
+    held = top_per_group(committed_rows(log, snapshots.where(position <= at)), keys,
+                         ["made_current_at", "snapshot_id", *columns, "deleted"]).where(~F.col("deleted"))
+    stamped = held.withColumn("snapshot_id", base.select("snapshot_id").scalar())
+    return later.unionByName(stamped.select(*log.columns)), snapshots.where(at.isNull() | (position >= at))
+
+
+def images_since(log: DataFrame, snapshots: DataFrame, moment, keys: Sequence[str] = KEY_COLUMNS,
+                 columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
+    """Each key's values at ``moment`` (``old``) and now (``new``), null where the line is absent; one shuffle."""
+    image = F.struct("made_current_at", "snapshot_id", *columns, "deleted")
+    both = committed_rows(log, snapshots).groupBy(*keys).agg(
+        F.max(F.when(F.col("made_current_at") <= _lit_time(moment), image)).alias("old"), F.max(image).alias("new"))
+    return both.select(*keys, *[
+        F.when(~F.col(f"{side}.deleted"), F.struct(*[F.col(f"{side}.{c}").alias(c) for c in columns])).alias(side)
+        for side in ("old", "new")])
+
+
 def orphan_rows(log: DataFrame, snapshots: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Per uncommitted snapshot id: its rows and distinct keys."""
     orphans = log.join(snapshots.select("snapshot_id"), "snapshot_id", "left_anti")

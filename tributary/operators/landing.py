@@ -48,6 +48,13 @@ def pending_files(present: DataFrame, ledger: DataFrame, job_name: str) -> DataF
     return present.select(*VERSION_COLUMNS).join(done, VERSION_COLUMNS, "left_anti")
 
 
+def with_folder_day(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``folder_day``, the date that the yyyy/mm/dd folders directly below ``folder`` give (null if none)."""
+    below = F.col("path").substr(F.lit(len(folder) + 1), F.length("path"))
+    digits = F.regexp_extract(below, "^([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    return files.withColumn("folder_day", F.try_to_date(digits, "yyyy/MM/dd"))
+
+
 def missed_by_clock(files: DataFrame, ledger: DataFrame, job_name: str) -> DataFrame:
     """Versions that a clock-based marker would skip forever.
 

@@ -217,12 +217,6 @@ def declared_schema(spark: SparkSession, root: str) -> DataFrame:
     return declared_types(_t(spark, root, "schema_fields")).distinct()
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Change records breaking the target's declared rules, with reason codes."""
-    _, bad = shape.split_quarantine(_t(spark, root, "order_changes"))
-    return bad
-
-
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing and blank values per column of the raw change feed."""
     return shape.null_profile(_t(spark, root, "order_changes"))
@@ -235,6 +229,20 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return feed.duplicate_deliveries(_t(spark, root, "order_changes"), FEED_COLUMNS)
 
 
+def lines_as_of_change(spark: SparkSession, root: str) -> DataFrame:
+    """Every change beside the version of its line that it altered."""
+    return feed.lines_as_of_change(_t(spark, root, "order_changes"))
+
+
+def repair_stale_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that a later load left on an older change, with the row each should hold."""
+    ledger = _t(spark, root, "load_ledger").where(F.col("job_name") == F.lit(CSV_JOB))
+    loaded = ledger.select(F.col("batch_id").alias("_batch"), F.col("path").alias("landing_file"),
+                           F.col("modification_time").alias("file_modified")).distinct()
+    batches = _t(spark, root, "order_changes").join(loaded, ["landing_file", "file_modified"])
+    return feed.stale_lines(batches, "_batch").withColumn("price", F.col("price").cast("float"))
+
+
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that arrived after a newer change of the same key."""
     return feed.late_changes(_t(spark, root, "order_changes"))
@@ -295,6 +303,11 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return changelog.snapshot_diff(before, after)
 
 
+def log_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level changes of every committed snapshot, with each line before and after."""
+    return changelog.row_changes(_t(spark, root, "order_log"), _t(spark, root, "log_snapshots"))
+
+
 def orphan_log_rows(spark: SparkSession, root: str) -> DataFrame:
     """Change-log rows of snapshots that were never committed."""
     return changelog.orphan_rows(_t(spark, root, "order_log"), _t(spark, root, "log_snapshots"))
@@ -325,6 +338,15 @@ def pending_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.pending_files(present, _t(spark, root, "load_ledger"), CSV_JOB)
 
 
+def pending_files_since(spark: SparkSession, root: str) -> DataFrame:
+    """File versions the next incremental CSV run would read, with the day of their folder.
+
+    Every date folder counts, however old: rewritten and backdated files turn
+    up in folders that were read long ago.
+    """
+    return landing.with_folder_day(pending_files(spark, root), CSV_SOURCE_FOLDER)
+
+
 def missed_files(spark: SparkSession, root: str) -> DataFrame:
     """Versions a clock-based progress marker would skip forever."""
     sources = landing.source_versions(_t(spark, root, "landing_files"), CSV_SOURCE_FOLDER)

@@ -12,12 +12,21 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.operators import changelog
+from tributary.operators import changelog, feed, merge, shape
+from tributary.operators.dedupe import top_per_group
 from tributary.plans import table_jobs
-from tributary.plans.table_jobs import CSV_JOB, SAVED_MARKER_TIME
-from tributary.schema import BUSINESS_COLUMNS, LOG_SCHEMA, PARTITION_COLUMN, SNAPSHOTS_SCHEMA
-from tributary.session import new_work_dir, read_table
+from tributary.plans.table_jobs import AS_OF, CSV_JOB, SAVED_MARKER_TIME
+from tributary.schema import (
+    BUSINESS_COLUMNS,
+    KEY_COLUMNS,
+    LOG_SCHEMA,
+    NON_KEY_COLUMNS,
+    PARTITION_COLUMN,
+    SNAPSHOTS_SCHEMA,
+)
+from tributary.session import new_work_dir, read_table, table_path
 from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables
 
@@ -75,6 +84,20 @@ def write_compressed(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, name)
 
 
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Load the change records that keep the target's declared rules; return the others from their side table.
+
+    The side table holds every refused record with its reason codes.
+    """
+    work = new_work_dir(spark, "quarantine_bad_rows")
+    name = silver_table(spark, root, work, "silver")
+    good, bad = shape.split_quarantine(read_table(spark, root, "order_changes"))
+    side = os.path.join(work, "quarantine")
+    bad.write.parquet(side)
+    tables.append(spark, good, name, reject_empty_partitions=True)
+    return spark.read.schema(bad.schema).parquet(side)
+
+
 def create_table(spark: SparkSession, root: str) -> DataFrame:
     """Create the partitioned target from its declared schema and describe it as it reads back."""
     work = new_work_dir(spark, "create_table")
@@ -112,15 +135,12 @@ def _downstream(spark: SparkSession, work: str, rows: DataFrame) -> DataFrame:
 def _log_source(spark: SparkSession, root: str, work: str, mode: str):
     from tributary.plans.loads import LogSource
 
-    log_path, history_path = os.path.join(work, "order_log"), os.path.join(work, "log_snapshots")
-    read_table(spark, root, "order_log").select(*LOG_SCHEMA.fieldNames()).write.parquet(log_path)
-    read_table(spark, root, "log_snapshots").select(*SNAPSHOTS_SCHEMA.fieldNames()).write.parquet(history_path)
     progress_path = os.path.join(work, "version_progress")
     if mode == "inc":
         saved = changelog.latest_snapshot(read_table(spark, root, "log_snapshots"), as_of=SAVED_MARKER_TIME)
         if not saved.isEmpty():
             progress.commit_version(spark, progress_path, TABLE_JOB, saved)
-    return LogSource(log_path, history_path, TABLE_JOB, progress_path, mode=mode)
+    return LogSource(table_path(root, "order_log"), table_path(root, "log_snapshots"), TABLE_JOB, progress_path, mode=mode)
 
 
 def scan_table(spark: SparkSession, root: str, mode: str) -> DataFrame:
@@ -177,6 +197,52 @@ def table_to_table_full(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def table_to_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change log's appends since the saved snapshot, deletes included, into an unpartitioned table."""
+    work = new_work_dir(spark, "table_to_table_upsert")
+    log, snaps = read_table(spark, root, "order_log"), read_table(spark, root, "log_snapshots")
+    target = read_table(spark, root, "silver_orders").select(*BUSINESS_COLUMNS)
+    saved = changelog.latest_snapshot(snaps, as_of=SAVED_MARKER_TIME)
+    latest = changelog.latest_snapshot(snaps)
+    if latest.first() == saved.first():
+        return target
+    batch = changelog.rows_between(log, snaps, after=saved, through=latest)
+    winners = top_per_group(changelog.committed_rows(batch, snaps), KEY_COLUMNS,
+                            ["made_current_at", "snapshot_id", *NON_KEY_COLUMNS, "deleted"])
+    merged = merge.merge(target, winners.select(*BUSINESS_COLUMNS, "deleted"), source_unique=True,
+                         when_matched=[merge.Clause("delete", "s.deleted"), merge.Clause("update")],
+                         when_not_matched=[merge.Clause("insert", "NOT s.deleted")])
+    name = _name("downstream")
+    tables.ensure_table(spark, name, target.schema, os.path.join(work, "downstream"))
+    tables.append(spark, merged, name)
+    progress.commit_version(spark, os.path.join(work, "version_progress"), TABLE_JOB, latest)
+    return read_back(spark, name)
+
+
+def expire_log_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the change log and its history anew without what only older states than the retained ones need."""
+    work = new_work_dir(spark, "expire_log_history")
+    snaps = read_table(spark, root, "log_snapshots")
+    log = read_table(spark, root, "order_log").select(*LOG_SCHEMA.fieldNames())
+    kept, history = changelog.expire(log, snaps, changelog.latest_snapshot(snaps, as_of=AS_OF))
+    path = os.path.join(work, "order_log")
+    kept.write.parquet(path)
+    history.write.parquet(os.path.join(work, "log_snapshots"))
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def refresh_state_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Store the revenue report of an earlier moment, then refresh the groups that changed since."""
+    work = new_work_dir(spark, "refresh_state_revenue")
+    images_path, stored_path, path = (os.path.join(work, p) for p in ("images", "stored", "refreshed"))
+    changelog.images_since(read_table(spark, root, "order_log"), read_table(spark, root, "log_snapshots"),
+                           AS_OF).write.parquet(images_path)
+    images = spark.read.parquet(images_path)
+    feed.revenue_by_state_month(images.where(F.col("old").isNotNull()).select("old.*")).write.parquet(stored_path)
+    feed.refreshed_revenue(spark.read.parquet(stored_path), images).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def compact_log(spark: SparkSession, root: str) -> DataFrame:
     """Compact a copy of the change log to one live row per key and record a replace snapshot."""
     work = new_work_dir(spark, "compact_log")
