@@ -14,12 +14,18 @@ from pyspark.sql import types as T
 
 from tributary.functions.ordering import CHANGE_ORDER
 from tributary.operators import changelog
+from tributary.operators.landing import VERSION_COLUMNS
+from tributary.operators.shape import sql_transform
 from tributary.plans.loads import FileSource, TableSink, run_load
 from tributary.schema import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, LOG_SCHEMA, SNAPSHOTS_SCHEMA
 from tributary.sources import files as file_source
 
 CSV_JOB = "orders_raw_to_silver"
 PARQUET_JOB = "orders_parquet_to_bronze"
+CHANGE_COLUMNS_SQL = f"SELECT op, replicadmstimestamp, {', '.join(BUSINESS_COLUMNS)} FROM temp_view"
+CHANGE_DAY_SQL = (f"SELECT replicadmstimestamp, {', '.join(BUSINESS_COLUMNS)}, "
+                  "CAST(replicadmstimestamp AS DATE) AS changeday FROM temp_view")
+
 
 def read_target(spark: SparkSession, name: str) -> DataFrame:
     """A current-state target in declared column order."""
@@ -115,6 +121,32 @@ def upsert_log(spark: SparkSession, folder: str, ledger_path: str, log_path: str
     return changelog.current_state(log, history)
 
 
+def bootstrap_log(spark: SparkSession, folder: str, ledger_path: str, log_path: str, history_path: str) -> DataFrame:
+    """First merge-on-read load: every CSV file becomes the first snapshot of a new log; returns its state."""
+    sink = TableSink(mode="merge", table_type="MOR", log_path=log_path, history_path=history_path)
+    run_load(spark, csv_source(folder, ledger_path, mode="full"), sink, transform=CHANGE_COLUMNS_SQL)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    return changelog.current_state(log, spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path))
+
+
+def parquet_upsert_by_day(spark: SparkSession, folder: str, first_files: DataFrame, ledger_path: str, target: str,
+                          staging_root: str) -> DataFrame:
+    """Upsert ``first_files``, then all other Parquet files, into a table partitioned by the day of change.
+
+    ``first_files`` holds file versions (path, modification_time, length).
+    Progress is recorded after each of the two writes.
+    """
+    source = FileSource(folder=folder, job_name=PARQUET_JOB, ledger_path=ledger_path, fmt="parquet",
+                        schema=None, suffix=".parquet")
+    sink = TableSink(name=target, mode="merge", table_type="COW", staging_root=staging_root)
+    first = source.pending(spark).join(first_files, VERSION_COLUMNS, "left_semi")
+    if not first.isEmpty():
+        sink.write(spark, sql_transform(spark, source.read(spark, first), CHANGE_DAY_SQL))
+        source.commit(spark, first)
+    run_load(spark, source, sink, transform=CHANGE_DAY_SQL)
+    return spark.table(target).select(*BUSINESS_COLUMNS, "changeday")
+
+
 def dry_run(spark: SparkSession, folder: str, ledger_path: str, transform: str | None = None) -> DataFrame:
     """The transformed pending batch; nothing is written and no progress is recorded."""
     run = run_load(spark, csv_source(folder, ledger_path), None, transform=transform)
