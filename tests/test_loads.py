@@ -260,7 +260,7 @@ def test_log_rows_are_invisible_until_committed(spark, work):
     first = log_sink.append_changes(spark, log_path, history_path, rows, F.col("op") == "D")
     # a write whose snapshot is never committed
     spark.createDataFrame([(42, 1, 1, "ghost", 9.0, 1, "2024-01-01", "CA", "g", None, False)], LOG_SCHEMA) \
-        .write.mode("append").parquet(log_path)
+        .write.mode("append").partitionBy("snapshot_id").parquet(log_path)
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path)
     state = current_state(log, history, with_snapshot=True)

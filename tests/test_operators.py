@@ -266,13 +266,12 @@ def test_approximate_reports_stay_within_bounds(spark):
 
 
 def test_late_changes_of_a_key_spread_over_many_partitions(spark):
-    # one hot key carried by 300 file versions, so its rows span every range partition
+    # one hot key carried by 300 file versions, hours apart from first to last
     rows = [(7, 1, (i * 37) % 101, "U", "A", "x", f"f{i:03d}", i) for i in range(300)]
     rows += [(8, 2, 5, "U", "A", "x", "g", 1)]
     df = changes(spark, rows).withColumnRenamed("seq", "replicadmstimestamp").withColumnRenamed("k1", "invoiceid") \
         .withColumnRenamed("k2", "itemid")
-    got = collect(feed.late_changes(df, spread_keys=True), "landing_file", "newer_seen")
-    assert got == collect(feed.late_changes(df), "landing_file", "newer_seen")
+    got = collect(feed.late_changes(df), "landing_file", "newer_seen")
     want = []
     for r in rows:
         earlier = [s[2] for s in rows if s[:2] == r[:2] and s[7] < r[7]]

@@ -4,10 +4,14 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowcompare import data_dir
 from tributary.operators import dedupe, merge
 from tributary.plans import table_jobs
+from tributary.plans.loads import LogSource
+from tributary.schema import LOG_SCHEMA
+from tributary.sinks.changelog import append_changes
 
 
 def plan(df) -> str:
@@ -45,6 +49,32 @@ def test_upsert_reads_the_target_once_and_shuffles_the_deduplicated_side_once(sp
     assert p.count("Exchange hashpartitioning") == 2
 
 
+def test_a_small_written_batch_leaves_the_target_where_it_is(spark, tmp_path):
+    rows = "SELECT id % 5 AS k, CAST(id AS STRING) AS v, id AS w FROM range({})"
+    spark.sql(rows.format(5000)).write.parquet(str(tmp_path / "target"))  # every key a thousand times
+    spark.sql("SELECT id AS k, 'new' AS v, id AS w FROM range(3, 8) UNION ALL SELECT NULL, 'none', 0").write.parquet(
+        str(tmp_path / "batch"))
+    target, batch = (spark.read.parquet(str(tmp_path / name)) for name in ("target", "batch"))
+    merged = merge.upsert_written(target, batch, ["k"])
+    shuffles = [line for line in plan(merged).split("\n") if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(k#" in shuffles[0]  # of matched keys alone
+    assert merged.count() == 5004 and merged.where("v = 'new'").count() == 2003
+    assert merged.exceptAll(merge.upsert(target, batch, ["k"])).isEmpty()
+
+
+def test_a_range_of_snapshots_opens_only_their_folders(spark, tmp_path):
+    log, history = str(tmp_path / "log"), str(tmp_path / "history")
+    rows = spark.createDataFrame([(1, 1)], "invoiceid long, itemid int").select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields[3:-1]])
+    ids = [append_changes(spark, log, history, rows) for _ in range(3)]
+    source = LogSource(log, history, "job", str(tmp_path / "progress"))
+    snapshots = spark.read.parquet(history).where(F.col("snapshot_id") == ids[1])
+    source.commit(spark, snapshots.selectExpr("snapshot_id AS hi_id", "made_current_at AS hi_time"))
+    new = source.read(spark, source.fix(spark))
+    assert [r["snapshot_id"] for r in new.collect()] == ids[2:]
+    assert "dynamicpruning" in plan(new)
+
+
 def test_time_travel_reads_only_committed_snapshots_before_the_moment(spark):
     p = optimized(table_jobs.state_as_of(spark, data_dir("sf0.001")))
     assert "made_current_at" in p and "<=" in p

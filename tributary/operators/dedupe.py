@@ -21,7 +21,7 @@ from tributary.functions.ordering import (
     newest_first,
     tie_break_columns,
 )
-from tributary.operators.positions import rank_within_keys
+from tributary.operators.slices import rank_within_keys
 from tributary.schema import BUSINESS_COLUMNS, KEY_COLUMNS
 
 
@@ -58,12 +58,11 @@ def rank_changes(
 ) -> DataFrame:
     """Number each key's rows 1, 2, 3 ... newest first; identical rows take consecutive numbers.
 
-    Computed from positions in a range-partitioned total order rather than a
-    window over the key, so a key holding a large share of the rows is spread
-    over several tasks instead of one.
+    Ranks are counted within slices of a key's time and added up, so a key that
+    holds a large share of the rows is spread over several tasks.
     """
     order = tie_break_columns(feed_order_columns(df.columns), keys, order_by)
-    return rank_within_keys(df, keys, newest_first(order), rank_column)
+    return rank_within_keys(df, keys, order, rank_column)
 
 
 def top_ranked(ranked: DataFrame, rank_column: str = "rn") -> DataFrame:

@@ -68,6 +68,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY_COLUM
     return joined.select(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def upsert_written(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """The same as ``upsert`` for a source that is read from files, so that its size is known.
+
+    Target rows stay where they are as long as the source is small enough to
+    be broadcast; beyond that, a key that the target holds very often is split
+    over several tasks. The source and the target's keys are read twice.
+    """
+    cols = target.columns
+    src = source.select(*_conformed_source(source, target))
+    names = [f"_k{i}" for i in range(len(keys))]
+    replaced = _keyed(target, keys, "t", cols).join(_keyed(src, keys, "s", cols), names, "left").select(
+        F.coalesce("s", "t").alias("_r")).select("_r.*")
+    matched = target.select(*keys).join(src.select(*keys), list(keys), "left_semi").distinct()
+    return replaced.union(src.join(matched, list(keys), "left_anti").select(*cols))
+
+
 @dataclass(frozen=True)
 class Clause:
     """One ``WHEN`` clause of a merge.
@@ -296,17 +312,10 @@ def partitions_to_rewrite(target: DataFrame, winners: DataFrame, keys: Sequence[
     partition value of its own.
     """
     p = partition_column
-    touched_old = target.join(winners.select(*keys), list(keys), "left_semi").select(p)
-    values = winners.select(p).union(touched_old).distinct()
-    before = target.groupBy(p).agg(F.count(F.lit(1)).alias("rows_before"))
-    arriving = winners.groupBy(p).agg(F.count(F.lit(1)).alias("winners_in"))
-    out = (
-        values.alias("v")
-        .join(before.alias("b"), F.col(f"v.{p}").eqNullSafe(F.col(f"b.{p}")), "left")
-        .join(arriving.alias("a"), F.col(f"v.{p}").eqNullSafe(F.col(f"a.{p}")), "left")
-    )
-    return out.select(
-        F.col(f"v.{p}").alias(p),
-        F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
-        F.coalesce(F.col("winners_in"), F.lit(0)).cast("bigint").alias("winners_in"),
-    )
+    changed = winners.select(*keys, F.lit(True).alias("_touched"))
+    held = target.select(*keys, p).join(changed, list(keys), "left").select(
+        p, F.lit(1).alias("_held"), F.lit(0).alias("_new"), F.coalesce("_touched", F.lit(False)).alias("_touched"))
+    arriving = winners.select(F.col(p).cast(target.schema[p].dataType), F.lit(0), F.lit(1), F.lit(True))
+    sizes = held.union(arriving).groupBy(p).agg(
+        F.sum("_held").alias("rows_before"), F.sum("_new").alias("winners_in"), F.max("_touched").alias("_touched"))
+    return sizes.where("_touched").drop("_touched")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.changelog import current_state
 from tributary.schema import BUSINESS_COLUMNS, LOG_SCHEMA, SNAPSHOTS_SCHEMA
-from tributary.sinks.tables import path_exists
+from tributary.sinks.tables import has_partition_folders, path_exists
 
 
 def new_snapshot_id() -> int:
@@ -48,6 +48,8 @@ def append_changes(spark: SparkSession, log_path: str, history_path: str, rows:
     """Append rows to the log under a new snapshot, then commit it; returns the snapshot id.
 
     ``deleted`` is a boolean column marking delete records (default: none).
+    A new log gets one folder per snapshot, so readers of a range of snapshots
+    open only theirs; a log that was written without folders stays so.
     """
     snapshot_id = new_snapshot_id()
     flag = F.lit(False) if deleted is None else deleted
@@ -56,7 +58,10 @@ def append_changes(spark: SparkSession, log_path: str, history_path: str, rows:
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields[1:-1]],
         flag.cast("boolean").alias("deleted"),
     )
-    stamped.write.mode("append").parquet(log_path)
+    writer = stamped.write.mode("append")
+    if not path_exists(spark, log_path) or has_partition_folders(spark, log_path, "snapshot_id"):
+        writer = writer.partitionBy("snapshot_id")
+    writer.parquet(log_path)
     commit_snapshot(spark, history_path, snapshot_id, operation)
     return snapshot_id
 

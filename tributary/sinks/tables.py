@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.operators.merge import partitions_to_rewrite, upsert
+from tributary.operators.merge import partitions_to_rewrite, upsert_written
 from tributary.operators.shape import conform, enforce_required
 
 CODECS = {"zstd", "snappy", "gzip", "lz4", "none", "uncompressed"}
@@ -81,9 +81,14 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
 
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    _, path, fs = _hadoop_fs(spark, location)
+    return fs.exists(path)
+
+
+def has_partition_folders(spark: SparkSession, location: str, column: str) -> bool:
+    """Whether the files below ``location`` lie in folders named for values of ``column``."""
+    _, path, fs = _hadoop_fs(spark, location)
+    return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(path))
 
 
 def table_layout(spark: SparkSession, name: str) -> DataFrame:
@@ -229,7 +234,7 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
         affected = _partition_values(partitions_to_rewrite(target, winners, keys, parts[0]), parts[0])
         target = target.where(_in_partitions(parts[0], affected))
     if affected or not parts and not winners.isEmpty():
-        upsert(target, winners, keys).write.parquet(os.path.join(staging, "rows"))
+        upsert_written(target, winners, keys).write.parquet(os.path.join(staging, "rows"))
         write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"values": affected}))
         finish_rewrite(spark, name, staging)
     _, path, fs = _hadoop_fs(spark, staging)  # made by this call
