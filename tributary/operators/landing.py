@@ -103,9 +103,3 @@ def progress_by_job(ledger: DataFrame) -> DataFrame:
         F.max("modification_time").alias("newest_file_time"),
         (F.count(F.lit(1)) - F.count_distinct(*all_cols)).alias("duplicate_rows"),
     )
-
-
-def rows_of_versions(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Change rows that came from the given file versions (semi join on path and time)."""
-    v = versions.select(F.col("path").alias("landing_file"), F.col("modification_time").alias("file_modified"))
-    return changes.join(v, ["landing_file", "file_modified"], "left_semi")
