@@ -74,6 +74,14 @@ def test_near_duplicates_match_brute_force(spark, shingle):
         k: (len(s), part[k], part[k] == k) for k, s in enumerate(sets)}
 
 
+def test_a_template_links_all_its_versions(spark):
+    template = prose(1, 160)
+    # Each version is near the template alone: 156 of 192 shingles, but 156 of 228 with another version.
+    versions = [f"{template} " + " ".join(f"own{k}x{i}" for i in range(36)) for k in range(3000)]
+    rows = near_duplicates.near_duplicates(documents(spark, [*versions, template], 0)).collect()
+    assert {r["component_id"] for r in rows} == {0} and [r["doc_id"] for r in rows if r["kept"]] == [0]
+
+
 def test_encoding_equals_the_library():
     encoder = tokens.Encoder(tokens.default_tokenizer())
     plain = Tokenizer.from_file(tokens.default_tokenizer())

@@ -21,6 +21,7 @@ SHALLOWEST = 4  # hashes that candidates share at least
 NEIGHBOURS = 64  # how far a document looks ahead in one tree's order
 FINE = 512  # hashes that judge the pairs of crowded regions
 BLOCK = 2048  # shingles hashed at once
+BUCKETS = 1 << 17  # counters that tell frequent shingles from rare ones
 _RANDOM = np.random.RandomState(7)
 MULTIPLIERS = (_RANDOM.randint(0, 2 ** 31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1))
 
@@ -182,6 +183,85 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def crowded(sets: DataFrame) -> DataFrame:
+    """The doc_id of sets in regions with more rows than ``candidates`` compares and more than one component."""
+    width = 4 * DEPTH
+    keys = F.array(*[F.substring("signature", 1 + tree * width, 4 * SHALLOWEST) for tree in range(TREES)])
+    rows = sets.select("doc_id", "component", F.posexplode(keys).alias("tree", "region"))
+    regions = (rows.groupBy("tree", "region")
+               .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))).select("tree", "region"))
+    return rows.join(saved(regions, "crowded-regions"), ["tree", "region"], "left_semi").select("doc_id").distinct()
+
+
+def shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
+    """How many sets hold a shingle, added up over the shingles that share one of ``BUCKETS`` counters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(1):
+                found = shingle_set(hashes.of(spaced_words(text.as_py())), shingle)
+                counts += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+
+    total = (texts.select("doc_id", "text").mapInArrow(run, "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[total["bucket"].to_numpy()] = total["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame, counts: np.ndarray, shingle: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, one of which any near duplicate of at most its size shares.
+
+    ``rest`` counts the shingles from this one on, in the order from rare to
+    frequent that all sets have in common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for doc_id, component, text in zip(*batch.columns):
+                found = shingle_set(hashes.of(spaced_words(text.as_py())), shingle)
+                n = len(found)
+                order = np.argsort(counts[(found % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
+                first = found[order[:n - (percent * n + 99) // 100 + 1]]
+                m = len(first)
+                yield pa.record_batch([pa.array(first.view(np.int64)), pa.array(np.full(m, doc_id.as_py())),
+                                       pa.array(np.full(m, component.as_py())), pa.array(np.full(m, n)),
+                                       pa.array(n - np.arange(m))], names=["shingle", "doc_id", "component", "size", "rest"])
+
+    return texts.select("doc_id", "component", "text").mapInArrow(
+        run, "shingle long, doc_id long, component long, size long, rest long")
+
+
+def sharing_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can share ``percent`` in a hundred; a is the smaller set.
+
+    Sets that share so much have their first common shingle early in both, as
+    enough must follow it. In the smaller set it comes so early that only few
+    of its shingles are looked up, and what a crowd has in common is
+    mostly not among them.
+    """
+    small = rare.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    small = small.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "rest")])
+    fits = F.expr(f"""component <> component_a and (size_a < size or size_a = size and doc_id_a < doc_id)
+        and 100 * size_a >= {percent} * size and {100 + percent} * least(rest, rest_a) >= {percent} * (size + size_a)""")
+    return (rare.join(small, "shingle").where(fits)
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct())
+
+
+def merged_components(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` (doc_id, component and others) after ``links`` between documents have joined components."""
+    side = parts.select(F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+    found = (links.join(side, "a").join(side.toDF("b", "component_b"), "b")
+             .select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    merged = connected_components(found).toDF("component", "merged")
+    return parts.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Groups of near duplicates: doc_id, n_shingles, component_id and kept, one row per document.
 
@@ -207,13 +287,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     fine = sets.select("doc_id", "signature").join(joined, "doc_id").join(fine_sketches(texts, shingle), "doc_id")
     rest = candidates(forest(saved(fine, "fine-sketches")), percent / 100 - 0.07, spanning=False)  # also four deviations
     rest = saved(rest.join(pairs, ["a", "b"], "left_anti"), "more-candidates")
-    side = joined.select(F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-    found = (confirmed(rest, texts, shingle, percent).join(side, "a")
-             .join(side.toDF("b", "component_b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
-    merged = connected_components(found).toDF("component", "merged")
-    parts = joined.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component"))
-    classes = (sets.select("set_key", "doc_id").join(parts, "doc_id", "left")
-               .select("set_key", F.coalesce("component", "doc_id").alias("component")))
+    parts = merged_components(joined, confirmed(rest, texts, shingle, percent))
+    parts = saved(sets.select("set_key", "doc_id", "signature").join(parts, "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")), "parts")
+    # Where a region holds more sets than were compared, the links still missing are found from the shingles themselves.
+    crowd = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                  .join(parts.select("doc_id", "component").join(crowded(parts), "doc_id", "left_semi"), "doc_id"), "crowd-texts")
+    if not crowd.isEmpty():
+        rare = saved(rare_shingles(crowd, shingle_counts(crowd, shingle), shingle, percent), "rare-shingles")
+        more = saved(sharing_pairs(rare, percent), "sharing-pairs")
+        parts = merged_components(parts, confirmed(more, crowd, shingle, percent))
+    classes = parts.select("set_key", "component")
     component = F.coalesce("component", "doc_id")
     return (signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")))
