@@ -268,6 +268,18 @@ def test_page_text(spark):
     assert found[1] == found[2] == ("", 0) and found[4][1] == len(found[4][0]) > 0
 
 
+def test_a_boilerplate_name_drops_only_its_own_part():
+    body = "This is what the author of the page had to say in the end, and it was not as short as it may be. " * 3
+    text = body.strip()
+    for start in ('<p class="notice">Old', '<hr class="social">', '<link id="cookie-notice-css">', '<ul><li class="share">Old</ul>'):
+        assert html_text.main_text(f"<article>{start}<p>{body}</p><p>Short.</p></article>") == f"{text}\nShort."
+        assert html_text.main_text(f"<div>{start}<p>{body}</p><p>{body}</p></div>") == f"{text}\n{text}"
+    assert html_text.main_text("<article><ul><li class=share>Old<li>New</ul></article>") == "New"
+    for wrapper in ('<div class="layout with-sidebar">', "<form>"):
+        page = f'{wrapper}<nav>Home</nav><div class="sidebar">{body}</div><p>{body}</p><p>{body}</p><footer>us</footer>'
+        assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ODD).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

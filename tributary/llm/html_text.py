@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -26,6 +27,11 @@ BOILERPLATE_NAME = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|widget)(?:$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
+VOID = frozenset("area base br col embed hr link meta param source track".split())
+# Elements that end when one of these tags opens after them.
+ENDS_P = frozenset("address article aside blockquote details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
+                   "h4 h5 h6 header hr li main menu nav ol p pre section table ul dd dt td th tr".split())
+ENDED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 # The most frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset((
     "the of and to in a is that it was for on are as with his they at be this from have or by one had not but what all were "
@@ -38,12 +44,22 @@ MOST_LINKS = 0.5
 GOOD, NEAR_GOOD, UNSURE, BAD = "good", "near good", "unsure", "bad"
 
 
+@dataclass
+class Part:
+    """An element whose tag or name is not the article's; a form or a name may also belong to a wrapper of the page."""
+
+    parent: Part | None
+    certain: bool
+    size: int = 0
+    boilerplate: bool = True
+
+
 @dataclass
 class Block:
     """Text between two block borders, what of it is links, and where it stands."""
 
     in_article: bool
-    boilerplate: bool
+    part: Part | None
     parts: list[str] = field(default_factory=list)
     link_parts: list[str] = field(default_factory=list)
 
@@ -51,12 +67,39 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def judge_wrappers(found: list[Block], parts: list[Part]) -> None:
+    """On a page without an article, leave parts that hold most of the text to the text rules."""
+    if all(p.certain for p in parts) or any(b.in_article and b.text() for b in found):
+        return
+    total = 0
+    for block in found:
+        if not (block.part and block.part.certain):
+            size = len(block.text())
+            total += size
+            if block.part:
+                block.part.size += size
+    for part in reversed(parts):
+        if part.parent:
+            part.parent.size += part.size
+    for part in parts:
+        part.boilerplate = (part.certain or part.size <= max(LONG, total / 2)
+                            or part.parent is not None and part.parent.boilerplate)
+
+
 def blocks(html: str) -> list[Block]:
     """Cut a page at its block elements; unclosed and stray tags do no harm."""
     out: list[Block] = []
     article = links = 0
-    skipped, depth, at, breaks = "", 0, 0, 0
-    block = Block(False, False)
+    at = breaks = 0
+    parts: list[Part] = []
+    inside: list[tuple[str, Part | None]] = []  # open elements, each with the innermost part it is in
+    opened: Counter[str] = Counter()
+    block = Block(False, None)
+
+    def leave() -> str:
+        tag = inside.pop()[0]
+        opened[tag] -= 1
+        return tag
 
     def say(raw: str) -> None:
         if raw:
@@ -86,27 +129,37 @@ def blocks(html: str) -> list[Block]:
         links = 0
         if tag in ARTICLE:
             article = max(0, article + (1 if opens else -1))
-            if opens:
-                skipped, depth = "", 0
-        elif skipped:
-            if tag == skipped:
-                depth += 1 if opens else -1
-                if depth == 0:
-                    skipped = ""
-        elif opens and tag not in ("html", "body") and not token["attributes"].endswith("/"):
-            named = " ".join(n.strip("\"'") for n in NAMES.findall(token["attributes"]))
-            if (tag in BOILERPLATE and not (tag == "header" and article)) or BOILERPLATE_NAME.search(named):
-                skipped, depth = tag, 1
+            inside.clear()
+            opened.clear()
+        elif not opens:
+            while opened[tag] and leave() != tag:
+                pass
+        else:
+            if tag in ENDS_P and inside and inside[-1][0] == "p":
+                leave()
+            while inside and inside[-1][0] in ENDED.get(tag, ()):
+                leave()
+            if tag not in VOID:
+                part = inside[-1][1] if inside else None
+                if not (part and part.certain) and tag not in ("html", "body") and not token["attributes"].endswith("/"):
+                    named = " ".join(n.strip("\"'") for n in NAMES.findall(token["attributes"]))
+                    tagged = tag in BOILERPLATE and not (tag == "header" and article)
+                    if tagged or BOILERPLATE_NAME.search(named):
+                        part = Part(part, tagged and tag != "form")
+                        parts.append(part)
+                inside.append((tag, part))
+                opened[tag] += 1
         out.append(block)
-        block = Block(bool(article), bool(skipped))
+        block = Block(bool(article), inside[-1][1] if inside else None)
     say(html[at:])
     out.append(block)
+    judge_wrappers(out, parts)
     return out
 
 
 def first_pass(block: Block, text: str) -> str:
     """Judge a block by itself: where it stands, its links, its length and its share of stop words."""
-    if block.boilerplate:
+    if block.part and block.part.boilerplate:
         return BAD
     linked = len(" ".join("".join(block.link_parts).split()))
     if linked > MOST_LINKS * len(text):
