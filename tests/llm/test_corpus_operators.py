@@ -280,6 +280,12 @@ def test_a_boilerplate_name_drops_only_its_own_part():
         assert html_text.main_text(page) == f"{text}\n{text}"
 
 
+def test_an_article_keeps_its_linked_blocks():
+    page = ("<nav><a href=/>Home</a></nav><article><h1><a href=x>Title</a></h1><div class=ad>Buy</div><p>Text.</p>"
+            "<ul><li><a href=y>A source</a></li></ul></article><div><a href=z>More</a></div>")
+    assert html_text.main_text(page) == "Title\nText.\nA source"
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ODD).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

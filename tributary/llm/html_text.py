@@ -161,11 +161,11 @@ def first_pass(block: Block, text: str) -> str:
     """Judge a block by itself: where it stands, its links, its length and its share of stop words."""
     if block.part and block.part.boilerplate:
         return BAD
+    if block.in_article:  # also headlines and references that are links
+        return GOOD
     linked = len(" ".join("".join(block.link_parts).split()))
     if linked > MOST_LINKS * len(text):
         return BAD
-    if block.in_article:
-        return GOOD
     if len(text) < SHORT:
         return BAD if linked else UNSURE
     words = text.lower().split()
