@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Hashable
+from types import ModuleType
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -87,6 +91,17 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out * MIX
 
 
+def kept_by_process(key: Hashable, make: Callable):
+    """What ``make`` gives, made once in a worker process.
+
+    A task's functions arrive anew each time, so it is kept where modules are.
+    """
+    kept = vars(sys.modules.setdefault("tributary_kept", ModuleType("tributary_kept"))).setdefault("things", {})
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
     """About ``most`` labelled rows (doc_id and the label) that models may learn from, all if there are fewer.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import (
+    byte_pairs,
     decontaminate,
     html_text,
     language,
@@ -45,6 +46,16 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return tokens.token_spans(spark, path)
 
 
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with a ranked vocabulary and decode it again; hashes of both."""
+    ranks = byte_pairs.default_ranks()
+    encoded = byte_pairs.encode_documents(documents(spark, root).select("doc_id", "text"), ranks)
+    counted = encoded.select("doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+                             F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    decoded = byte_pairs.decode_documents(counted, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text_bytes", 256).alias("decoded_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Measure how much of every document repeats benchmark items, in windows of 13 words."""
     found = decontaminate.benchmark_overlap(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
