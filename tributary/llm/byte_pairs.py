@@ -40,6 +40,7 @@ NOT_LATIN = re.compile("[\x1c-\x1f]|[^\x00-ɏ]")  # Python's own patterns take t
 NEVER = 1 << 32  # rank of pairs that are no token
 SHORT = 64  # bytes up to which searching for the lowest pair is the quickest way
 LEAF = 32  # bytes up to which a part is encoded at once
+ROWS = 500  # that a task holds encoded or decoded at once
 LONG_MATCH = 100  # characters from which a match is not remembered
 
 
@@ -154,10 +155,12 @@ def _mapped(rows: DataFrame, source: str, name: str, path: str, split: str, enco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _process_coder(path, split)
+        work = coder.encode if encode else coder.decode
         for batch in batches:
-            values = batch.column(len(others))
-            made = [(coder.encode if encode else coder.decode)(v.as_py() or ("" if encode else b"")) for v in values]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(made, pa.binary())], names=[*others, name])
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                made = [work(v.as_py() or ("" if encode else b"")) for v in part.column(len(others))]
+                yield pa.record_batch([*part.columns[:-1], pa.array(made, pa.binary())], names=[*others, name])
 
     kept = rows.select(*others)
     return rows.select(*others, source).mapInArrow(run, kept.schema.add(name, "binary"))
