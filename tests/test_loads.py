@@ -5,9 +5,12 @@ import os
 import tempfile
 import uuid
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
+from rowcompare import assert_same_rows
 
+from tributary.operators.merge import Clause
 from tributary.plans import file_jobs
 from tributary.plans.loads import FileSource, LogSource, TableSink, run_load
 from tributary.schema import FEED_COLUMNS, SILVER_SCHEMA
@@ -72,7 +75,7 @@ def test_incremental_upsert_moves_partitions_and_commits(spark, work):
     wa_files = sorted(glob.glob(os.path.join(work, name, "destinationstate=WA", "*")))
     wa_times = [os.path.getmtime(f) for f in wa_files]
     ledger = os.path.join(work, "ledger")
-    got = file_jobs.incremental_upsert(spark, raw, ledger, name, os.path.join(work, "staging"))
+    got = file_jobs.incremental_upsert(spark, raw, ledger, name)
     rows = sorted(tuple(r) for r in got.collect())
     assert rows == [
         (1, 1, "second", 1.5, 1, "2024-01-01", "TX", "ground", None),
@@ -89,7 +92,7 @@ def test_incremental_upsert_moves_partitions_and_commits(spark, work):
     for f in glob.glob(os.path.join(work, name, "*", "*.parquet")):
         assert pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD"
     # a second run with nothing new writes nothing and commits nothing
-    sink = TableSink(name=name, mode="merge", staging_root=os.path.join(work, "staging"))
+    sink = TableSink(name=name, mode="merge")
     again = run_load(spark, file_jobs.csv_source(raw, ledger), sink)
     assert (again.found_input, again.wrote, again.committed) == (False, False, False)
     assert progress.read_ledger(spark, ledger).count() == 3
@@ -98,9 +101,9 @@ def test_incremental_upsert_moves_partitions_and_commits(spark, work):
 def test_restart_after_crash_equals_one_clean_run(spark, work):
     raw = zone(work)
     clean = new_table(spark, work)
-    file_jobs.incremental_upsert(spark, raw, os.path.join(work, "l1"), clean, os.path.join(work, "s1"))
+    file_jobs.incremental_upsert(spark, raw, os.path.join(work, "l1"), clean)
     crashed = new_table(spark, work)
-    got = file_jobs.restart_after_failure(spark, raw, os.path.join(work, "l2"), crashed, os.path.join(work, "s2"))
+    got = file_jobs.restart_after_failure(spark, raw, os.path.join(work, "l2"), crashed)
     assert sorted(tuple(r) for r in got.collect()) == silver(spark, clean)
     assert progress.read_ledger(spark, os.path.join(work, "l2")).count() == 3
 
@@ -130,7 +133,7 @@ def test_null_key_fails_without_write_or_commit(spark, work):
     name = new_table(spark, work, [(7, 7, "keep", 1.0, 1, "2024-01-01", "CA", "g", None)])
     before = silver(spark, name)
     with pytest.raises(Exception, match="required column invoiceid is null"):
-        file_jobs.incremental_upsert(spark, raw + "/", os.path.join(work, "ledger"), name, os.path.join(work, "st"))
+        file_jobs.incremental_upsert(spark, raw + "/", os.path.join(work, "ledger"), name)
     assert silver(spark, name) == before
     assert progress.read_ledger(spark, os.path.join(work, "ledger")).count() == 0
 
@@ -187,12 +190,11 @@ def test_strict_partition_values_reject_empty_strings(spark, work):
 KEYS = ["invoiceid", "itemid"]
 
 
-def test_crash_in_the_partition_swap_loses_nothing(spark, work, monkeypatch):
-    """The table loses a partition in mid-swap, as a crash between deleting and moving files leaves it."""
+def crashed_upsert(spark, work, monkeypatch):
+    """A table that lost a partition in mid-swap, as a crash between deleting and moving files leaves it."""
     name = new_table(spark, work, [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None),
                                    (2, 2, "untouched", 1.0, 1, "2024-01-01", "CA", "g", None)])
     winners = spark.createDataFrame([(1, 1, "b", 2.0, 1, "2024-01-01", "CA", "g", None)], SILVER_SCHEMA)
-    staging = os.path.join(work, "stage")
 
     def crash(*_):
         for f in glob.glob(os.path.join(work, name, "destinationstate=CA", "*.parquet")):
@@ -202,14 +204,75 @@ def test_crash_in_the_partition_swap_loses_nothing(spark, work, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(tables, "finish_rewrite", crash)
         with pytest.raises(RuntimeError, match="crash"):
-            tables.upsert_rewrite(spark, winners, name, KEYS, staging)
+            tables.upsert_rewrite(spark, winners, name, KEYS)
     spark.catalog.refreshTable(name)
-    later = spark.createDataFrame([(3, 3, "c", 1.0, 1, "2024-01-01", "TX", "g", None)], SILVER_SCHEMA)
-    tables.upsert_rewrite(spark, later, name, KEYS, staging)
-    assert silver(spark, name) == [(1, 1, "b", 2.0, 1, "2024-01-01", "CA", "g", None),
-                                   (2, 2, "untouched", 1.0, 1, "2024-01-01", "CA", "g", None),
-                                   (3, 3, "c", 1.0, 1, "2024-01-01", "TX", "g", None)]
-    tables.recover_rewrites(spark, name, staging)
+    return name
+
+
+AFTER_CRASH = [(1, 1, "b", 2.0, 1, "2024-01-01", "CA", "g", None), (2, 2, "untouched", 1.0, 1, "2024-01-01", "CA", "g", None)]
+
+
+def test_writes_after_a_crash_in_the_partition_swap_lose_nothing(spark, work, monkeypatch):
+    name = crashed_upsert(spark, work, monkeypatch)
+    assert silver(spark, name) == AFTER_CRASH  # readers finish the swap, too
+    name = crashed_upsert(spark, work, monkeypatch)
+    appended = (3, 3, "c", 1.0, 1, "2024-01-01", "CA", "g", None)
+    tables.append(spark, spark.createDataFrame([appended], SILVER_SCHEMA), name)
+    assert silver(spark, name) == [*AFTER_CRASH, appended]
+    upserted = (4, 4, "d", 1.0, 1, "2024-01-01", "CA", "g", None)
+    tables.upsert_rewrite(spark, spark.createDataFrame([upserted], SILVER_SCHEMA), name, KEYS)
+    assert silver(spark, name) == [*AFTER_CRASH, appended, upserted]
+    name = crashed_upsert(spark, work, monkeypatch)
+    tables.overwrite(spark, spark.createDataFrame([appended], SILVER_SCHEMA), name)
+    assert silver(spark, name) == [appended]
+    tables.recover_rewrites(spark, name)
+    assert silver(spark, name) == [appended]
+
+
+CLAUSES = {"when_matched": [Clause("delete", "s.op = 'D'"), Clause("update", "t.price <> s.price", {"price": "s.price", "destinationstate": "s.destinationstate"})],
+           "when_not_matched": [Clause("insert", "s.op <> 'D'")]}
+
+
+@pytest.mark.parametrize("partition", [[], ["destinationstate"]])
+def test_merge_clauses_on_a_stored_table_equal_merge_into(spark, work, partition):
+    name = f"t_{uuid.uuid4().hex[:10]}"
+    tables.ensure_table(spark, name, SILVER_SCHEMA, os.path.join(work, name), partition)
+    states = ["CA", "TX", "WA", "OR", None]
+    held = [(i, 1, f"c{i}", float(i % 3), 1, "2024-01-01", states[i % 4 if i % 9 else 4], "g", None) for i in range(40)] + [
+        (5, 1, "copy", 9.0, 1, "2024-01-01", "TX", "g", None)]
+    changes = [(*r[:3], r[3] + i % 2, *r[4:6], "TX" if r[6] != "WA" else "WA", *r[7:], "D" if i % 7 == 5 else "U")
+               for i, r in enumerate(held[:40]) if r[6] not in ("OR", None)]
+    changes += [(90, 1, "new", 1.0, 1, "2024-01-01", "NV", "g", None, "I"), (91, 1, "gone", 1.0, 1, "2024-01-01", "NM", "g", None, "D")]
+    tables.append(spark, spark.createDataFrame(held, SILVER_SCHEMA), name)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields)
+    source = spark.createDataFrame(changes, columns + ", op string")
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE target ({columns.replace('string', 'text')})")
+    con.execute(f"CREATE TABLE source ({columns.replace('string', 'text')}, op text)")
+    con.executemany(f"INSERT INTO target VALUES ({', '.join('?' * 9)})", held)
+    con.executemany(f"INSERT INTO source VALUES ({', '.join('?' * 10)})", changes)
+    con.execute("""MERGE INTO target t USING source s ON t.invoiceid = s.invoiceid AND t.itemid = s.itemid
+        WHEN MATCHED AND s.op = 'D' THEN DELETE
+        WHEN MATCHED AND t.price <> s.price THEN UPDATE SET price = s.price, destinationstate = s.destinationstate
+        WHEN NOT MATCHED AND s.op <> 'D' THEN INSERT VALUES (s.invoiceid, s.itemid, s.category, s.price, s.quantity,
+            s.orderdate, s.destinationstate, s.shippingtype, s.referral)""")
+    others = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(work, name, "destinationstate=OR", "*"))}
+    rewritten = tables.merge_rewrite(spark, source, name, KEYS, **CLAUSES)
+    assert_same_rows(file_jobs.read_target(spark, name), con.execute("SELECT * FROM target"))
+    if partition:  # no row of OR changed, and nothing came to NM
+        assert set(rewritten) == {"CA", "TX", "WA", "NV"}
+        assert others and others == {f: os.path.getmtime(f) for f in glob.glob(os.path.join(work, name, "destinationstate=OR", "*"))}
+        assert tables.merge_rewrite(spark, source, name, KEYS, **CLAUSES) == []
+
+
+def test_a_merge_of_two_rows_into_one_raises_before_it_writes(spark, work):
+    name = new_table(spark, work, [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None)])
+    rows = [(i, 1, "b", p, 1, "2024-01-01", "CA", "g", None, "U") for i in (1, 2) for p in (2.0, 3.0)]
+    source = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_SCHEMA.fields) + ", op string")
+    with pytest.raises(ValueError, match="several source rows"):
+        tables.merge_rewrite(spark, source, name, KEYS, **CLAUSES)
+    assert len(silver(spark, name)) == 1
+    tables.merge_rewrite(spark, source.where("invoiceid = 2"), name, KEYS, **CLAUSES)  # they match no row: both come in
     assert len(silver(spark, name)) == 3
 
 
@@ -220,7 +283,7 @@ def test_upserts_into_any_partitioning(spark, work, partition):
     tables.ensure_table(spark, name, rows.schema, os.path.join(work, name), partition)
     tables.append(spark, rows, name)
     batch = spark.sql("SELECT 1L id, 7 part, date'2025-01-01' day, 'new' v UNION ALL SELECT 4L, null, null, 'new'")
-    tables.upsert_rewrite(spark, batch, name, ["id"], os.path.join(work, "stage"))
+    tables.upsert_rewrite(spark, batch, name, ["id"])
     found = {r["id"]: (r["part"], r["v"]) for r in spark.table(name).collect()}
     assert found == {0: (0, "old"), 1: (7, "new"), 2: (2, "old"), 3: (0, "old"), 4: (None, "new"), 5: (2, "old")}
     assert spark.table(name).count() == 6
@@ -230,7 +293,7 @@ def test_merge_after_a_transform_that_names_its_columns(spark, work):
     raw = zone(work)
     write_file(raw, "2024/01/03/odd[1]{a}.csv", [line("U", "2024-01-05 00:00:00", 1, 1)], 1_704_300_000)
     name = new_table(spark, work)
-    sink = TableSink(name=name, mode="merge", staging_root=os.path.join(work, "staging"))
+    sink = TableSink(name=name, mode="merge")
     query = f"SELECT {', '.join(f.name for f in SILVER_SCHEMA.fields)}, replicadmstimestamp FROM temp_view"
     source = file_jobs.csv_source(raw, os.path.join(work, "ledger"))
     assert run_load(spark, source, sink, transform=query).committed
@@ -245,7 +308,7 @@ def test_first_merge_on_read_load_then_table_source_merge(spark, work):
         sink.write(spark, spark.createDataFrame([(1, 1, "a", price, 1, "2024-01-01", "CA", "g", None, op)], columns))
     name = new_table(spark, work)
     source = LogSource(log, history, "job", os.path.join(work, "progress"))
-    run_load(spark, source, TableSink(name=name, mode="merge", staging_root=os.path.join(work, "staging")))
+    run_load(spark, source, TableSink(name=name, mode="merge"))
     assert silver(spark, name) == [(1, 1, "a", 1.0, 1, "2024-01-01", "CA", "g", None)]
 
 

@@ -100,48 +100,16 @@ class Clause:
     values: Mapping[str, str | Column] | None = field(default=None)
 
 
-def merge(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str] = KEY_COLUMNS,
-    when_matched: Sequence[Clause] = (),
-    when_not_matched: Sequence[Clause] = (),
-    when_not_matched_by_source: Sequence[Clause] = (),
-    source_unique: bool = False,
-) -> DataFrame:
-    """A general merge whose clauses are given as arguments; returns the target afterwards.
+def _clause_chain(target: DataFrame, source_columns: Sequence[str], keys: Sequence[str], when_matched: Sequence[Clause],
+                  when_not_matched: Sequence[Clause],
+                  when_not_matched_by_source: Sequence[Clause]) -> tuple[Column, list[Column]]:
+    """What the clauses do with a joined row (``t``, ``s``, ``_dup``): an action code, and the values it sets.
 
-    Clauses of each group are tried in order and the first whose condition
-    holds applies. A matched or target-only row to which no clause applies is
-    kept unchanged; a source-only row to which no insert applies is dropped.
-    As in SQL, the merge raises an error when several source rows match the
-    same target row, since it could not choose between them. A caller whose
-    source has one row per key by construction (``latest_per_key`` output)
-    passes ``source_unique`` and saves that check's aggregate and join.
+    The values hold under the name ``_action`` for the code.
     """
-    cols = target.columns
-    types = dict(target.dtypes)
-    src_cols = source.columns
-    key_names = [f"_k{i}" for i in range(len(keys))]
-
-    if source_unique:
-        flagged = source.withColumn("_dup", F.lit(False))
-    else:
-        multi = (
-            source.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .select(*keys, F.lit(True).alias("_dup"))
-        )
-        flagged = source.join(multi, list(keys), "left")
-    t = _keyed(target, keys, "t", cols)
-    s = _keyed(flagged, keys, "s", src_cols, extra=[F.col("_dup")])
-    joined = t.join(s, key_names, "full")
-
-    in_t = F.col("t").isNotNull()
-    in_s = F.col("s").isNotNull()
+    cols, types = target.columns, dict(target.dtypes)
+    in_t, in_s = F.col("t").isNotNull(), F.col("s").isNotNull()
     matched = in_t & in_s
-
     actions: list[tuple[Column, int]] = []
     setters: dict[int, Mapping[str, Column]] = {}
 
@@ -155,7 +123,7 @@ def merge(
             if clause.action not in ("update", "insert"):
                 raise ValueError(f"unknown merge action {clause.action!r}")
             if clause.values is None:
-                vals = {c: F.col(f"s.{c}") for c in cols if c in src_cols}
+                vals = {c: F.col(f"s.{c}") for c in cols if c in source_columns}
                 if clause.action == "update":
                     vals = {c: v for c, v in vals.items() if c not in keys}
             else:
@@ -179,7 +147,6 @@ def merge(
     # Rows no clause claims: target rows stay, source-only rows are not inserted.
     action = action.when(in_t, F.lit(_KEEP)).otherwise(F.lit(_DROP))
 
-    out = joined.select("t", "s", action.alias("_action")).where(F.col("_action") != _DROP)
     values = []
     for c in cols:
         expr = None
@@ -191,7 +158,71 @@ def merge(
         keep = F.col(f"t.{c}")
         v = keep if expr is None else expr.otherwise(keep)
         values.append(v.cast(types[c]).alias(c))
-    return out.select(*values)
+    return action, values
+
+
+def merge(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] = KEY_COLUMNS,
+    when_matched: Sequence[Clause] = (),
+    when_not_matched: Sequence[Clause] = (),
+    when_not_matched_by_source: Sequence[Clause] = (),
+    source_unique: bool = False,
+) -> DataFrame:
+    """A general merge whose clauses are given as arguments; returns the target afterwards.
+
+    Clauses of each group are tried in order and the first whose condition
+    holds applies. A matched or target-only row to which no clause applies is
+    kept unchanged; a source-only row to which no insert applies is dropped.
+    As in SQL, the merge raises an error when several source rows match the
+    same target row, since it could not choose between them. A caller whose
+    source has one row per key by construction (``latest_per_key`` output)
+    passes ``source_unique`` and saves that check's aggregate and join.
+    """
+    if source_unique:
+        flagged = source.withColumn("_dup", F.lit(False))
+    else:
+        flagged = source.join(repeated_keys(source, keys).withColumn("_dup", F.lit(True)), list(keys), "left")
+    t = _keyed(target, keys, "t", target.columns)
+    s = _keyed(flagged, keys, "s", source.columns, extra=[F.col("_dup")])
+    joined = t.join(s, [f"_k{i}" for i in range(len(keys))], "full")
+    action, values = _clause_chain(target, source.columns, keys, when_matched, when_not_matched, when_not_matched_by_source)
+    return joined.select("t", "s", action.alias("_action")).where(F.col("_action") != _DROP).select(*values)
+
+
+def repeated_keys(source: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Keys that several rows hold."""
+    return source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+
+
+def merge_outcomes(target: DataFrame, source: DataFrame, keys: Sequence[str], when_matched: Sequence[Clause] = (),
+                   when_not_matched_by_source: Sequence[Clause] = ()) -> DataFrame:
+    """Every target row after the clauses, as ``new`` (null if deleted), beside ``old``; nothing is inserted.
+
+    ``source`` has one row per key and is read from files, so that it is
+    broadcast if it is small: target rows then stay where they are.
+    """
+    t = _keyed(target, keys, "t", target.columns)
+    s = _keyed(source, keys, "s", source.columns, extra=[F.lit(False).alias("_dup")])
+    joined = t.join(s, [f"_k{i}" for i in range(len(keys))], "left")
+    action, values = _clause_chain(target, source.columns, keys, when_matched, (), when_not_matched_by_source)
+    rows = joined.select("t", "s", action.alias("_action"))
+    return rows.select(F.col("t").alias("old"), F.when(F.col("_action") != _DROP, F.struct(*values)).alias("new"))
+
+
+def merge_inserts(target: DataFrame, source: DataFrame, keys: Sequence[str], when_not_matched: Sequence[Clause]) -> DataFrame:
+    """Rows that the clauses insert for source rows whose key the target lacks.
+
+    Only the target's keys are read, and only those that the source shares are
+    gathered, so a target of any size is no more than scanned for a small source.
+    """
+    matched = target.select(*keys).join(source.select(*keys), list(keys), "left_semi").distinct()
+    alone = source.join(matched, list(keys), "left_anti")
+    s = _keyed(alone, keys, "s", source.columns, extra=[
+        F.lit(False).alias("_dup"), F.lit(None).cast(target.schema).alias("t")])
+    action, values = _clause_chain(target, source.columns, keys, (), when_not_matched, ())
+    return s.select("t", "s", action.alias("_action")).where(F.col("_action") != _DROP).select(*values)
 
 
 def apply_deletes(target: DataFrame, winners: DataFrame, keys: Sequence[str] = KEY_COLUMNS,

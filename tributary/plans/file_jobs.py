@@ -18,6 +18,7 @@ from tributary.operators.landing import VERSION_COLUMNS
 from tributary.operators.shape import sql_transform
 from tributary.plans.loads import FileSource, TableSink, run_load
 from tributary.schema import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, LOG_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.sinks import tables
 from tributary.sources import files as file_source
 
 CSV_JOB = "orders_raw_to_silver"
@@ -29,7 +30,7 @@ CHANGE_DAY_SQL = (f"SELECT replicadmstimestamp, {', '.join(BUSINESS_COLUMNS)}, "
 
 def read_target(spark: SparkSession, name: str) -> DataFrame:
     """A current-state target in declared column order."""
-    return spark.table(name).select(*BUSINESS_COLUMNS)
+    return tables.read_table(spark, name).select(*BUSINESS_COLUMNS)
 
 
 def csv_source(folder: str, ledger_path: str, mode: str = "inc", infer: bool = False) -> FileSource:
@@ -65,11 +66,10 @@ def scan_files(spark: SparkSession, folder: str, ledger_path: str, mode: str) ->
     return source.read(spark, fixed).select(*FEED_COLUMNS, "landing_file", "file_modified")
 
 
-def incremental_upsert(spark: SparkSession, folder: str, ledger_path: str, target: str, staging_root: str,
+def incremental_upsert(spark: SparkSession, folder: str, ledger_path: str, target: str,
                        commit: bool = True) -> DataFrame:
     """The shipped job: new CSV files, newest change per key, copy-on-write upsert, ledger commit."""
-    sink = TableSink(name=target, mode="merge", table_type="COW", order_by=CHANGE_ORDER,
-                     staging_root=staging_root)
+    sink = TableSink(name=target, mode="merge", table_type="COW", order_by=CHANGE_ORDER)
     run_load(spark, csv_source(folder, ledger_path), sink, commit=commit)
     return read_target(spark, target)
 
@@ -129,8 +129,8 @@ def bootstrap_log(spark: SparkSession, folder: str, ledger_path: str, log_path:
     return changelog.current_state(log, spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path))
 
 
-def parquet_upsert_by_day(spark: SparkSession, folder: str, first_files: DataFrame, ledger_path: str, target: str,
-                          staging_root: str) -> DataFrame:
+def parquet_upsert_by_day(spark: SparkSession, folder: str, first_files: DataFrame, ledger_path: str,
+                          target: str) -> DataFrame:
     """Upsert ``first_files``, then all other Parquet files, into a table partitioned by the day of change.
 
     ``first_files`` holds file versions (path, modification_time, length).
@@ -138,7 +138,7 @@ def parquet_upsert_by_day(spark: SparkSession, folder: str, first_files: DataFra
     """
     source = FileSource(folder=folder, job_name=PARQUET_JOB, ledger_path=ledger_path, fmt="parquet",
                         schema=None, suffix=".parquet")
-    sink = TableSink(name=target, mode="merge", table_type="COW", staging_root=staging_root)
+    sink = TableSink(name=target, mode="merge", table_type="COW")
     first = source.pending(spark).join(first_files, VERSION_COLUMNS, "left_semi")
     if not first.isEmpty():
         sink.write(spark, sql_transform(spark, source.read(spark, first), CHANGE_DAY_SQL))
@@ -155,17 +155,16 @@ def dry_run(spark: SparkSession, folder: str, ledger_path: str, transform: str |
     return run.batch.select(*FEED_COLUMNS)
 
 
-def restart_after_failure(spark: SparkSession, folder: str, ledger_path: str, target: str,
-                          staging_root: str) -> DataFrame:
+def restart_after_failure(spark: SparkSession, folder: str, ledger_path: str, target: str) -> DataFrame:
     """A run that stops between write and commit, then a clean rerun from the same ledger."""
-    incremental_upsert(spark, folder, ledger_path, target, staging_root, commit=False)
-    return incremental_upsert(spark, folder, ledger_path, target, staging_root, commit=True)
+    incremental_upsert(spark, folder, ledger_path, target, commit=False)
+    return incremental_upsert(spark, folder, ledger_path, target, commit=True)
 
 
-def skip_empty(spark: SparkSession, folder: str, ledger_path: str, target: str, staging_root: str) -> DataFrame:
+def skip_empty(spark: SparkSession, folder: str, ledger_path: str, target: str) -> DataFrame:
     """Two incremental upsert runs with nothing new in between; returns what the second wrote."""
-    incremental_upsert(spark, folder, ledger_path, target, staging_root)
-    sink = TableSink(name=target, mode="merge", table_type="COW", staging_root=staging_root)
+    incremental_upsert(spark, folder, ledger_path, target)
+    sink = TableSink(name=target, mode="merge", table_type="COW")
     second = run_load(spark, csv_source(folder, ledger_path), sink)
     empty = spark.table(target).select(*BUSINESS_COLUMNS).limit(0)
     if second.wrote:

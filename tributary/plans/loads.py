@@ -21,6 +21,7 @@ from tributary.functions.ordering import CHANGE_ORDER
 from tributary.operators import changelog
 from tributary.operators.dedupe import latest_per_key
 from tributary.operators.landing import VERSION_COLUMNS, pending_files
+from tributary.operators.merge import Clause
 from tributary.operators.shape import enforce_required, sql_transform
 from tributary.schema import FEED_SCHEMA, KEY_COLUMNS, LOG_SCHEMA, OP_COLUMN, SNAPSHOTS_SCHEMA
 from tributary.sinks import changelog as log_sink
@@ -133,6 +134,8 @@ class TableSink:
     merge into a ``MOR`` target appends the batch's newest change per key to
     a change log (``log_path``, ``history_path``) whose current state is the
     table. ``order_by`` orders changes within the batch for deduplication.
+    ``when_matched`` and ``when_not_matched`` replace the whole-row upsert of a
+    ``COW`` merge by clauses of one's own (see ``tributary.operators.merge``).
     """
 
     name: str | None = None
@@ -140,26 +143,29 @@ class TableSink:
     table_type: str = "COW"
     keys: Sequence[str] = tuple(KEY_COLUMNS)
     order_by: Sequence[str] = tuple(CHANGE_ORDER)
-    staging_root: str | None = None
     log_path: str | None = None
     history_path: str | None = None
     delete_flag: str = "D"
+    when_matched: Sequence[Clause] = ()
+    when_not_matched: Sequence[Clause] = ()
 
     def _order(self, batch: DataFrame) -> list[str]:
         """Commit order for rows of a change log, then the configured columns that the batch has."""
         return [c for c in (*COMMIT_ORDER, *self.order_by) if c in batch.columns]
 
     def write(self, spark: SparkSession, batch: DataFrame) -> None:
-        if self.name and self.staging_root:
-            tables.recover_rewrites(spark, self.name, self.staging_root)
         if self.mode == "append":
             tables.append(spark, batch, self.name, required=self.keys)
         elif self.mode == "overwrite":
             tables.overwrite(spark, batch, self.name, required=self.keys)
+        elif self.mode == "merge" and self.table_type == "COW" and (self.when_matched or self.when_not_matched):
+            winners = latest_per_key(batch, self.keys, self._order(batch), columns=batch.columns)
+            tables.merge_rewrite(spark, winners, self.name, self.keys, self.when_matched, self.when_not_matched,
+                                 required=self.keys)
         elif self.mode == "merge" and self.table_type == "COW":
             columns = spark.table(self.name).columns
             winners = latest_per_key(batch, self.keys, self._order(batch), columns=[c for c in columns if c in batch.columns])
-            tables.upsert_rewrite(spark, winners, self.name, self.keys, self.staging_root, required=self.keys)
+            tables.upsert_rewrite(spark, winners, self.name, self.keys, required=self.keys)
         elif self.mode == "merge" and self.table_type == "MOR":
             cols = [f.name for f in LOG_SCHEMA.fields[1:-1]]
             flags = {"deleted": F.col("deleted")} if "deleted" in batch.columns else {}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import changelog, feed, merge, shape
-from tributary.operators.dedupe import top_per_group
+from tributary.operators.dedupe import latest_per_key, top_per_group
 from tributary.plans import table_jobs
 from tributary.plans.table_jobs import AS_OF, CSV_JOB, SAVED_MARKER_TIME
 from tributary.schema import (
@@ -47,7 +47,7 @@ def silver_table(spark: SparkSession, root: str, work: str, label: str, compress
 
 def read_back(spark: SparkSession, name: str) -> DataFrame:
     """The table in declared column order (the partition column is stored last)."""
-    return spark.table(name).select(*BUSINESS_COLUMNS)
+    return tables.read_table(spark, name).select(*BUSINESS_COLUMNS)
 
 
 def write_partitioned(spark: SparkSession, root: str) -> DataFrame:
@@ -202,23 +202,42 @@ def table_to_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "table_to_table_upsert")
     log, snaps = read_table(spark, root, "order_log"), read_table(spark, root, "log_snapshots")
     target = read_table(spark, root, "silver_orders").select(*BUSINESS_COLUMNS)
+    name = _name("downstream")
+    tables.ensure_table(spark, name, target.schema, os.path.join(work, "downstream"))
+    tables.append(spark, target, name)
     saved = changelog.latest_snapshot(snaps, as_of=SAVED_MARKER_TIME)
     latest = changelog.latest_snapshot(snaps)
     if latest.first() == saved.first():
-        return target
+        return read_back(spark, name)
     batch = changelog.rows_between(log, snaps, after=saved, through=latest)
     winners = top_per_group(changelog.committed_rows(batch, snaps), KEY_COLUMNS,
                             ["made_current_at", "snapshot_id", *NON_KEY_COLUMNS, "deleted"])
-    merged = merge.merge(target, winners.select(*BUSINESS_COLUMNS, "deleted"), source_unique=True,
+    tables.merge_rewrite(spark, winners.select(*BUSINESS_COLUMNS, "deleted"), name, KEY_COLUMNS,
                          when_matched=[merge.Clause("delete", "s.deleted"), merge.Clause("update")],
                          when_not_matched=[merge.Clause("insert", "NOT s.deleted")])
-    name = _name("downstream")
-    tables.ensure_table(spark, name, target.schema, os.path.join(work, "downstream"))
-    tables.append(spark, merged, name)
     progress.commit_version(spark, os.path.join(work, "version_progress"), TABLE_JOB, latest)
     return read_back(spark, name)
 
 
+def merge_stored_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the newest changes into the stored current-state table with clauses of the user's own.
+
+    Delete records remove their line, a changed price or category updates only
+    three columns, and unknown lines are inserted.
+    """
+    work = new_work_dir(spark, "merge_stored_table")
+    name = silver_table(spark, root, work, "silver")
+    tables.append(spark, read_table(spark, root, "silver_orders"), name)
+    newest = latest_per_key(read_table(spark, root, "order_changes"), columns=["op", *BUSINESS_COLUMNS])
+    differs = "NOT (t.price <=> s.price AND t.category <=> s.category)"
+    taken = {c: f"s.{c}" for c in ("price", "category", PARTITION_COLUMN)}
+    tables.merge_rewrite(
+        spark, newest.withColumn("price", F.col("price").cast("float")), name, KEY_COLUMNS,
+        when_matched=[merge.Clause("delete", "s.op = 'D'"), merge.Clause("update", differs, taken)],
+        when_not_matched=[merge.Clause("insert", "s.op <> 'D'")])
+    return read_back(spark, name)
+
+
 def expire_log_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the change log and its history anew without what only older states than the retained ones need."""
     work = new_work_dir(spark, "expire_log_history")

@@ -7,9 +7,9 @@ declared column order, types and partitioning always win over the batch's.
 
 Parquet tables have no atomic commit. A copy-on-write upsert therefore stages
 the merged rows of the affected partitions first, then replaces exactly those
-partitions from the staged copy. Every table has its place below the staging
-root; a rewrite that a crash cut short is finished from there before the table
-is read or written again (``recover_rewrites``).
+partitions from the staged copy. Rewrites are staged in a folder beside the
+table's own, named after it, so whoever writes to the table or reads it with
+``read_table`` finds a rewrite that a crash cut short and finishes it first.
 """
 
 from __future__ import annotations
@@ -19,15 +19,24 @@ import os
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.operators.merge import partitions_to_rewrite, upsert_written
+from tributary.operators.merge import (
+    Clause,
+    merge_inserts,
+    merge_outcomes,
+    partitions_to_rewrite,
+    repeated_keys,
+    upsert_written,
+)
 from tributary.operators.shape import conform, enforce_required
 
+CLEARED_AT_ONCE = 16  # partitions that a rewrite leaves empty
 CODECS = {"zstd", "snappy", "gzip", "lz4", "none", "uncompressed"}
 
 
@@ -146,6 +155,7 @@ def laid_out(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
 def append(spark: SparkSession, df: DataFrame, name: str, required: Sequence[str] = (),
            reject_empty_partitions: bool = False) -> None:
     """Add the batch to the table, matching columns by name; no deduplication."""
+    recover_rewrites(spark, name)
     rows = prepare(spark, df, name, required, reject_empty_partitions)
     laid_out(spark, rows, name).write.insertInto(name)
 
@@ -153,6 +163,7 @@ def append(spark: SparkSession, df: DataFrame, name: str, required: Sequence[str
 def overwrite(spark: SparkSession, df: DataFrame, name: str, required: Sequence[str] = (),
               reject_empty_partitions: bool = False) -> None:
     """Replace every row of the table; the declared schema and partitioning stay."""
+    recover_rewrites(spark, name)
     rows = prepare(spark, df, name, required, reject_empty_partitions)
     with overwrite_mode(spark, "static"):
         laid_out(spark, rows, name).write.insertInto(name, overwrite=True)
@@ -194,13 +205,20 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def _rewrites(staging_root: str, name: str) -> str:
-    return os.path.join(staging_root, "rewrites", name)
+def _rewrites(spark: SparkSession, name: str) -> str:
+    """The folder beside the table's own in which its rewrites are staged."""
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return detail["data_type"].rstrip("/") + "_rewrites"
 
 
-def recover_rewrites(spark: SparkSession, name: str, staging_root: str) -> None:
-    """Finish the table's rewrites that were staged in full but not applied in full."""
-    _, path, fs = _hadoop_fs(spark, _rewrites(staging_root, name))
+def recover_rewrites(spark: SparkSession, name: str) -> None:
+    """Finish the table's rewrites that were staged in full but not applied in full.
+
+    Every write calls this before it changes anything, so no other rows can
+    have come to the table since the crash. What a crashed run staged stays on
+    disk, marked as applied: only the run that made a folder removes it.
+    """
+    _, path, fs = _hadoop_fs(spark, _rewrites(spark, name))
     if not fs.exists(path):
         return
     for staging in sorted(st.getPath().toString() for st in fs.listStatus(path)):
@@ -209,7 +227,33 @@ def recover_rewrites(spark: SparkSession, name: str, staging_root: str) -> None:
             finish_rewrite(spark, name, staging)
 
 
-def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Sequence[str], staging_root: str,
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table's rows, after finishing a rewrite that a crash cut short."""
+    recover_rewrites(spark, name)
+    return spark.table(name)
+
+
+@contextmanager
+def _staging(spark: SparkSession, name: str):
+    """A new folder for one rewrite of the table; it goes when the rewrite has ended well."""
+    parts = partition_columns(spark, name)
+    if len(parts) > 1:
+        raise ValueError("a rewrite needs a table with at most one partition column")
+    recover_rewrites(spark, name)
+    staging = os.path.join(_rewrites(spark, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+    yield staging, parts
+    _, path, fs = _hadoop_fs(spark, staging)  # made by this run
+    fs.delete(path, True)
+
+
+def _apply(spark: SparkSession, name: str, staging: str, rows: DataFrame, affected: list) -> None:
+    """Stage the rows of the affected partitions (of the whole table if it has none), then put them in place."""
+    rows.write.parquet(os.path.join(staging, "rows"))
+    write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"values": affected}))
+    finish_rewrite(spark, name, staging)
+
+
+def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Sequence[str],
                    required: Sequence[str] = ()) -> list:
     """Copy-on-write upsert touching only the partitions the batch affects.
 
@@ -221,24 +265,59 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
     without partitions is replaced whole. Returns the affected partitions'
     values as text.
     """
-    parts = partition_columns(spark, name)
-    if len(parts) > 1:
-        raise ValueError("upsert_rewrite needs a table with at most one partition column")
-    recover_rewrites(spark, name, staging_root)
-    staging = os.path.join(_rewrites(staging_root, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
-    prepare(spark, winners, name, required).write.parquet(os.path.join(staging, "winners"))
-    target = spark.table(name)
-    winners = spark.read.schema(target.schema).parquet(os.path.join(staging, "winners"))
-    affected = []
-    if parts:
-        affected = _partition_values(partitions_to_rewrite(target, winners, keys, parts[0]), parts[0])
-        target = target.where(_in_partitions(parts[0], affected))
-    if affected or not parts and not winners.isEmpty():
-        upsert_written(target, winners, keys).write.parquet(os.path.join(staging, "rows"))
-        write_text(spark, os.path.join(staging, "manifest.json"), json.dumps({"values": affected}))
-        finish_rewrite(spark, name, staging)
-    _, path, fs = _hadoop_fs(spark, staging)  # made by this call
-    fs.delete(path, True)
+    with _staging(spark, name) as (staging, parts):
+        prepare(spark, winners, name, required).write.parquet(os.path.join(staging, "winners"))
+        target = spark.table(name)
+        winners = spark.read.schema(target.schema).parquet(os.path.join(staging, "winners"))
+        affected = []
+        if parts:
+            affected = _partition_values(partitions_to_rewrite(target, winners, keys, parts[0]), parts[0])
+            target = target.where(_in_partitions(parts[0], affected))
+        if affected or not parts and not winners.isEmpty():
+            _apply(spark, name, staging, upsert_written(target, winners, keys), affected)
+    return affected
+
+
+def merge_rewrite(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
+                  when_matched: Sequence[Clause] = (), when_not_matched: Sequence[Clause] = (),
+                  when_not_matched_by_source: Sequence[Clause] = (), required: Sequence[str] = ()) -> list:
+    """Apply merge clauses to the stored table, rewriting only partitions in which a row changes.
+
+    Clauses mean the same as in ``tributary.operators.merge.merge``. A
+    partition is rewritten if a row of it is deleted or gets another value, or
+    if a row is inserted or moves there; a merge that changes nothing writes
+    nothing. Raises before it writes if several source rows match one target
+    row. Returns the rewritten partitions' values as text; a table without
+    partitions is replaced whole if any row changes.
+    """
+    with _staging(spark, name) as (staging, parts):
+        source.write.parquet(os.path.join(staging, "source"))
+        source = spark.read.schema(source.schema).parquet(os.path.join(staging, "source"))
+        target = spark.table(name)
+        twice = repeated_keys(source, keys)
+        if not twice.isEmpty() and not target.select(*keys).join(twice, list(keys), "left_semi").isEmpty():
+            raise ValueError("merge: several source rows match one target row")
+        prepare(spark, merge_inserts(target, source, keys, when_not_matched), name, required).write.parquet(
+            os.path.join(staging, "inserts"))
+        inserts = spark.read.schema(target.schema).parquet(os.path.join(staging, "inserts"))
+
+        def outcomes(rows: DataFrame) -> DataFrame:
+            after = merge_outcomes(rows, source, keys, when_matched, when_not_matched_by_source)
+            kept = empty_partition_values(after.select("old", F.col("new").isNotNull().alias("_kept"), "new.*"), parts, False)
+            return kept.select("old", F.when(F.col("_kept"), F.struct(*target.columns)).alias("new"))
+
+        changed = outcomes(target).where(~F.col("old").eqNullSafe(F.col("new")))
+        affected = []
+        if parts:
+            p = parts[0]
+            values = changed.select(F.explode(F.array(
+                F.struct(F.col(f"old.{p}").alias(p), F.lit(True).alias("_in")),
+                F.struct(F.col(f"new.{p}").alias(p), F.col("new").isNotNull().alias("_in")))).alias("_v")).where("_v._in")
+            affected = _partition_values(values.select(f"_v.{p}").union(inserts.select(p)), p)
+            target = target.where(_in_partitions(p, affected))
+        if affected or not parts and not (inserts.isEmpty() and changed.isEmpty()):
+            rows = outcomes(target).where(F.col("new").isNotNull()).select("new.*")
+            _apply(spark, name, staging, rows.unionByName(inserts), affected)
     return affected
 
 
@@ -257,9 +336,12 @@ def finish_rewrite(spark: SparkSession, name: str, staging: str) -> None:
     emptied = set(affected).difference(_partition_values(staged, parts[0])) if parts else ()
     empty_select = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS {_quote(c)}"
                              for c in table.columns if c not in parts)
-    with overwrite_mode(spark, "static"):
-        for v in emptied:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_quote(parts[0])} = {_sql_literal(v)}) "
-                      f"SELECT {empty_select} WHERE false")
+
+    def clear(value) -> None:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_quote(parts[0])} = {_sql_literal(value)}) "
+                  f"SELECT {empty_select} WHERE false")
+
+    with overwrite_mode(spark, "static"), ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+        list(pool.map(clear, emptied))  # no data to process: each is a round trip to the file system
     write_text(spark, os.path.join(staging, "applied"), "")
     spark.catalog.refreshTable(name)
