@@ -11,7 +11,7 @@ import pytest
 from rowcompare import assert_same_rows
 
 from tributary.operators.merge import Clause
-from tributary.plans import file_jobs
+from tributary.plans import configured, file_jobs
 from tributary.plans.loads import FileSource, LogSource, TableSink, run_load
 from tributary.schema import FEED_COLUMNS, SILVER_SCHEMA
 from tributary.sinks import changelog as log_sink
@@ -388,3 +388,22 @@ def test_rewrite_reads_only_affected_partitions(spark, work):
     cond = F.col("destinationstate").eqNullSafe("CA") | F.col("destinationstate").eqNullSafe("TX")
     plan = spark.table(name).where(cond)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "WA" not in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_any_layout_goes_through_a_change_log_into_a_table(spark, work):
+    """Files, log and table hold sensor readings, keyed by text and partitioned by a number."""
+    fields = [("sensor", '"string"'), ("at", '["null", "long"]'), ("floor", '["null", "int"]'), ("note", '["null", "string"]')]
+    declared = spark.createDataFrame([("readings", i, n, t, None) for i, (n, t) in enumerate(fields)],
+                                     "schema_name string, position int, field_name string, avro_type string, default_value string")
+    loc = configured.Locations(lambda p: work + p, os.path.join(work, "tables"), os.path.join(work, "state"))
+    common = {"sink_mode": "merge", "schema_name": "readings", "merge_keys": ["sensor"], "order_columns": ["at"], "commit_checkpoint": True}
+    jobs = [common | {"job_name": "in", "source_type": "csv", "source_path": "/in/", "source_schema": "readings", "csv_sep": ";",
+                      "csv_header": True, "csv_options": {"quote": '"'}, "table_type": "MOR", "target_table": "log"},
+            common | {"job_name": "out", "source_type": "iceberg", "source_table": "log", "target_table": "now", "partition_column": "floor"}]
+    want = [{("a", 2, 1, "x;y"), ("b", 1, None, None)}, {("a", 3, 2, "moved"), ("b", 1, None, None), ("c", None, 1, "z")}]
+    for k, lines in enumerate((["a;1;1;old", 'a;2;1;"x;y"', "b;1;;"], ["a;3;2;moved", "c;;1;z"])):
+        write_file(work + "/in", f"{k}.csv", lines, 1_704_000_000 + k, header="sensor;at;floor;note")
+        assert [configured.run_job(spark, job, loc, declared)[0] for job in jobs] == ["loaded", "loaded"]
+        rows = tables.read_table(spark, loc.catalog_name("now")).select("sensor", "at", "floor", "note").collect()
+        assert len(rows) == len(want[k]) and {tuple(r) for r in rows} == want[k]
+        assert [configured.run_job(spark, job, loc, declared)[0] for job in jobs] == ["skipped", "skipped"]

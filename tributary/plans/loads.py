@@ -23,7 +23,7 @@ from tributary.operators.dedupe import latest_per_key
 from tributary.operators.landing import VERSION_COLUMNS, pending_files
 from tributary.operators.merge import Clause
 from tributary.operators.shape import enforce_required, sql_transform
-from tributary.schema import FEED_SCHEMA, KEY_COLUMNS, LOG_SCHEMA, OP_COLUMN, SNAPSHOTS_SCHEMA
+from tributary.schema import FEED_SCHEMA, KEY_COLUMNS, OP_COLUMN, SILVER_SCHEMA, SNAPSHOTS_SCHEMA
 from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables
 from tributary.sources import files as file_source
@@ -111,7 +111,7 @@ class LogSource:
 
     def read(self, spark: SparkSession, fixed: DataFrame) -> DataFrame:
         b = fixed.first()
-        log = spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        log = log_sink.read_log(spark, self.log_path)
         history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(self.history_path)
         through = spark.createDataFrame([(b["hi_id"], b["hi_time"])], "snapshot_id bigint, made_current_at timestamp_ntz")
         times = history.select("snapshot_id", "made_current_at")
@@ -133,7 +133,7 @@ class TableSink:
     A merge into a ``COW`` table rewrites the partitions the batch touches; a
     merge into a ``MOR`` target appends the batch's newest change per key to
     a change log (``log_path``, ``history_path``) whose current state is the
-    table. ``order_by`` orders changes within the batch for deduplication.
+    table; ``schema`` holds that log's columns. ``order_by`` orders changes within the batch for deduplication.
     ``when_matched`` and ``when_not_matched`` replace the whole-row upsert of a
     ``COW`` merge by clauses of one's own (see ``tributary.operators.merge``).
     """
@@ -146,6 +146,7 @@ class TableSink:
     log_path: str | None = None
     history_path: str | None = None
     delete_flag: str = "D"
+    schema: T.StructType = SILVER_SCHEMA
     when_matched: Sequence[Clause] = ()
     when_not_matched: Sequence[Clause] = ()
 
@@ -167,7 +168,7 @@ class TableSink:
             winners = latest_per_key(batch, self.keys, self._order(batch), columns=[c for c in columns if c in batch.columns])
             tables.upsert_rewrite(spark, winners, self.name, self.keys, required=self.keys)
         elif self.mode == "merge" and self.table_type == "MOR":
-            cols = [f.name for f in LOG_SCHEMA.fields[1:-1]]
+            cols = self.schema.fieldNames()
             flags = {"deleted": F.col("deleted")} if "deleted" in batch.columns else {}
             if OP_COLUMN in batch.columns:
                 flags = {"deleted": F.col(OP_COLUMN) == F.lit(self.delete_flag)}
@@ -176,7 +177,7 @@ class TableSink:
                                      columns=[*cols, "deleted"])
             checked = enforce_required(winners, self.keys)
             deleted = F.coalesce(F.col("deleted").cast("boolean"), F.lit(False))
-            log_sink.append_changes(spark, self.log_path, self.history_path, checked, deleted)
+            log_sink.append_changes(spark, self.log_path, self.history_path, checked, deleted, schema=self.schema)
         else:
             raise ValueError(f"unsupported sink mode {self.mode!r} / table type {self.table_type!r}")
 

@@ -11,9 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators.changelog import current_state
-from tributary.schema import BUSINESS_COLUMNS, LOG_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.schema import BUSINESS_COLUMNS, LOG_SCHEMA, SILVER_SCHEMA, SNAPSHOTS_SCHEMA
 from tributary.sinks.tables import has_partition_folders, path_exists
 
 
@@ -43,11 +44,19 @@ def commit_snapshot(spark: SparkSession, history_path: str, snapshot_id: int, op
     return fixed
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """A change log of any layout: snapshot_id, the columns it was written with, deleted."""
+    log = spark.read.parquet(log_path)
+    rest = [c for c in log.columns if c not in ("snapshot_id", "deleted")]
+    return log.select(F.col("snapshot_id").cast("bigint").alias("snapshot_id"), *rest, "deleted")
+
+
 def append_changes(spark: SparkSession, log_path: str, history_path: str, rows: DataFrame,
-                   deleted=None, operation: str = "append") -> int:
+                   deleted=None, operation: str = "append", schema: T.StructType = SILVER_SCHEMA) -> int:
     """Append rows to the log under a new snapshot, then commit it; returns the snapshot id.
 
-    ``deleted`` is a boolean column marking delete records (default: none).
+    ``deleted`` is a boolean column marking delete records (default: none),
+    ``schema`` the log's columns between snapshot id and delete marker.
     A new log gets one folder per snapshot, so readers of a range of snapshots
     open only theirs; a log that was written without folders stays so.
     """
@@ -55,7 +64,7 @@ def append_changes(spark: SparkSession, log_path: str, history_path: str, rows:
     flag = F.lit(False) if deleted is None else deleted
     stamped = rows.select(
         F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields[1:-1]],
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
         flag.cast("boolean").alias("deleted"),
     )
     writer = stamped.write.mode("append")
