@@ -1,5 +1,6 @@
 """Sinks, progress and whole loads over small hand-written landing folders."""
 
+import dataclasses
 import glob
 import os
 import tempfile
@@ -16,6 +17,7 @@ from tributary.plans.loads import FileSource, LogSource, TableSink, run_load
 from tributary.schema import FEED_COLUMNS, SILVER_SCHEMA
 from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables
+from tributary.sources import files
 from tributary.operators.changelog import current_state
 from tributary.schema import LOG_SCHEMA, SNAPSHOTS_SCHEMA
 
@@ -407,3 +409,29 @@ def test_any_layout_goes_through_a_change_log_into_a_table(spark, work):
         rows = tables.read_table(spark, loc.catalog_name("now")).select("sensor", "at", "floor", "note").collect()
         assert len(rows) == len(want[k]) and {tuple(r) for r in rows} == want[k]
         assert [configured.run_job(spark, job, loc, declared)[0] for job in jobs] == ["skipped", "skipped"]
+
+
+def test_listing_level_by_level(spark, work):
+    for path, size in {"a/x.csv": 3, "a/b/c/y.csv": 4, "a/b/_SUCCESS": 0, "a/.tmp/z.csv": 5, "a/_k=1/w.csv": 6, "top.csv": 7}.items():
+        os.makedirs(os.path.dirname(os.path.join(work, path)), exist_ok=True)
+        with open(os.path.join(work, path), "w") as file:
+            file.write("x" * size)
+    os.makedirs(os.path.join(work, "empty", "deeper"))
+    root = files.qualified_folder(spark, work)
+    listed = files.file_inventory(spark, work)
+    assert {r["path"].removeprefix(root): r["length"] for r in listed.collect()} == {
+        "a/x.csv": 3, "a/b/c/y.csv": 4, "a/b/_SUCCESS": 0, "a/.tmp/z.csv": 5, "a/_k=1/w.csv": 6, "top.csv": 7}
+    read = {r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(work).select("path", "modificationTime").collect()}
+    assert {r["path"] for r in files.list_data_files(spark, work, ".csv").collect()} == read
+    sizes = {r["folder"].removeprefix(root[:-1]): (r["files"], r["bytes"]) for r in files.folder_totals(listed, root).collect()}
+    assert sizes == {"": (6, 25), "/a": (5, 18), "/a/b": (2, 4), "/a/b/c": (1, 4), "/a/.tmp": (1, 5), "/a/_k=1": (1, 6)}
+    assert files.file_inventory(spark, work + "/none").count() == 0
+
+
+@pytest.mark.parametrize("infer", [False, True])
+def test_files_read_day_by_day_give_the_same_batch(spark, work, infer):
+    raw = zone(work)
+    whole = file_jobs.csv_source(raw, os.path.join(work, "ledger"), infer=infer)
+    daily = dataclasses.replace(whole, files_at_once=1)
+    fixed = whole.fix(spark)
+    assert_same_rows(daily.read(spark, fixed), [tuple(r) for r in whole.read(spark, fixed).collect()])

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 from tributary.functions.ordering import CHANGE_ORDER
 from tributary.operators import changelog
 from tributary.operators.dedupe import latest_per_key
-from tributary.operators.landing import VERSION_COLUMNS, pending_files
+from tributary.operators.landing import VERSION_COLUMNS, pending_files, with_folder_day
 from tributary.operators.merge import Clause
 from tributary.operators.shape import enforce_required, sql_transform
-from tributary.schema import FEED_SCHEMA, KEY_COLUMNS, OP_COLUMN, SILVER_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.schema import FEED_SCHEMA, FILE_COLUMNS, KEY_COLUMNS, OP_COLUMN, SILVER_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.session import new_work_dir
 from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables
 from tributary.sources import files as file_source
@@ -49,6 +50,7 @@ class FileSource:
     options: dict = field(default_factory=dict)
     suffix: str | None = ".csv"
     mode: str = "inc"
+    files_at_once: int = 10_000
 
     def pending(self, spark: SparkSession) -> DataFrame:
         listing = file_source.list_data_files(spark, self.folder, self.suffix)
@@ -59,18 +61,37 @@ class FileSource:
         return pending_files(listing, progress.read_ledger(spark, self.ledger_path), self.job_name)
 
     def fix(self, spark: SparkSession) -> DataFrame | None:
-        """The run's file versions, listed once; None when there is nothing to read."""
-        rows = self.pending(spark).select(*VERSION_COLUMNS).collect()
-        if not rows:
-            return None
-        return spark.createDataFrame([tuple(r) for r in rows], LEDGER_FILE_SCHEMA)
+        """The run's file versions, listed once into a table of their own; None when there is nothing to read."""
+        path = new_work_dir(spark, "pending")
+        self.pending(spark).select(*VERSION_COLUMNS).write.parquet(path)
+        fixed = spark.read.schema(LEDGER_FILE_SCHEMA).parquet(path)
+        return None if fixed.isEmpty() else fixed
 
     def read(self, spark: SparkSession, fixed: DataFrame) -> DataFrame:
-        paths = [r[0] for r in fixed.select("path").collect()]
+        """The rows of these file versions.
+
+        Spark's readers take a list of paths from the driver. If there are more
+        than ``files_at_once``, the files are read by the day that their folder
+        names, and the days' rows are gathered in a working table first.
+        """
+        if fixed.count() <= self.files_at_once:
+            return self._read_paths(spark, fixed, self.schema)
+        dated = with_folder_day(fixed, file_source.qualified_folder(spark, self.folder))
+        path, schema, layout = new_work_dir(spark, "batch"), self.schema, None
+        for (day,) in dated.select("folder_day").distinct().orderBy("folder_day").collect():
+            rows = self._read_paths(spark, dated.where(F.col("folder_day").eqNullSafe(F.lit(day))), schema)
+            layout = layout or rows.schema
+            if schema is None:  # all days take the types found in the first
+                schema = T.StructType([f for f in layout.fields if f.name not in FILE_COLUMNS])
+            rows.write.mode("append").parquet(path)
+        return spark.read.schema(layout).parquet(path)
+
+    def _read_paths(self, spark: SparkSession, files: DataFrame, schema: T.StructType | None) -> DataFrame:
+        paths = [r[0] for r in files.select("path").collect()]
         if self.fmt == "csv":
-            return file_source.read_csv(spark, paths, self.schema, self.options)
+            return file_source.read_csv(spark, paths, schema, self.options)
         if self.fmt == "parquet":
-            return file_source.read_parquet(spark, paths, self.schema)
+            return file_source.read_parquet(spark, paths, schema)
         raise ValueError(f"unsupported file format {self.fmt!r}")
 
     def commit(self, spark: SparkSession, fixed: DataFrame) -> None:

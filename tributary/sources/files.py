@@ -1,13 +1,11 @@
 """Landed files: listings and readers.
 
-The landing zone is a folder tree of change files. Two listings exist:
-
-* ``list_data_files`` lists the files a reader would read (Spark's own file
-  index: hidden ``.`` and ``_`` names and empty files are skipped, exactly as
-  the CSV and Parquet readers skip them). It runs as a Spark scan of metadata
-  only: the ``content`` column is never requested, so no file is opened.
-* ``file_inventory`` lists every file, hidden and empty ones included, from
-  the file system's own recursive listing.
+The landing zone is a folder tree of change files. ``file_inventory`` lists it
+level by level: the folders of a level are a table, every task asks the file
+system for one of them after the other, and the folders found become the next
+level, spread over the tasks anew. So neither one task nor the driver holds the
+list of all files, and no file is opened. ``list_data_files`` keeps those that a
+reader would read.
 
 Readers attach the file each row came from (``landing_file``, ``file_modified``)
 from the scan's ``_metadata`` column, so tie-breaks and audits need no second
@@ -16,6 +14,7 @@ pass over the files.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Sequence
 
@@ -24,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.landing import is_source_file
+from tributary.session import new_work_dir
+
+LISTING_TASKS = 4  # per core, so that slow folders even out
 
 # Reader options for the feed's CSV files: tab-separated, a header line that
 # must name the declared columns, no quoting, empty fields as null, and a
@@ -42,16 +44,24 @@ def as_folder(path: str) -> str:
 
 
 def list_data_files(spark: SparkSession, folder: str, suffix: str | None = None) -> DataFrame:
-    """File versions below ``folder`` (recursively) that a reader would read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if suffix:
-        listing = listing.option("pathGlobFilter", f"*{suffix}")
-    files = listing.load(folder).select(
-        F.col("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        F.col("length"),
-    )
-    return files.where(is_source_file(F.col("path"), qualified_folder(spark, folder), suffix))
+    """File versions below ``folder`` (recursively) that a reader would read.
+
+    Like the readers it skips empty files and names, also of folders, that
+    start with ``_`` or ``.``. Times are cut to milliseconds, as readers give them.
+    """
+    root = qualified_folder(spark, folder)
+    if not _exists(spark, folder):
+        raise FileNotFoundError(f"PATH_NOT_FOUND: {root}")
+    below = F.col("path").substr(F.lit(len(root)), F.length("path"))
+    hidden = below.rlike(r"/(_[^=/]*(/|$)|\.)")
+    return file_inventory(spark, folder).where(
+        (F.col("length") > 0) & ~hidden & is_source_file(F.col("path"), root, suffix)).withColumn(
+        "modification_time", F.date_trunc("millisecond", "modification_time").cast("timestamp_ntz"))
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def qualified_folder(spark: SparkSession, folder: str) -> str:
@@ -65,48 +75,54 @@ def qualified_folder(spark: SparkSession, folder: str) -> str:
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, recursively, with modification time and size.
 
-    Hidden files, ``_SUCCESS`` markers and empty files are included. The
-    driver lists only the folder's first level; each subfolder is then listed
-    recursively inside its own task, so the listing of a large landing zone is
-    spread over the cluster and no file list passes through the driver.
+    Hidden files, ``_SUCCESS`` markers and empty files are included; a folder
+    that does not exist has none. Each level's entries are written to the
+    working folder, so a listing is not repeated when its result is read again.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    top_files, sub_folders = [], []
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().toString()
-            if st.isDirectory():
-                sub_folders.append((name,))
-            else:
-                top_files.append((name, int(st.getModificationTime()) * 1000, int(st.getLen())))
-    direct = spark.createDataFrame(top_files, "path string, mtime_us long, length long")
-    folders = spark.createDataFrame(sub_folders, "folder string")
-    if sub_folders:
-        folders = folders.repartition(len(sub_folders))
-    below = folders.mapInPandas(_folder_lister(), "path string, mtime_us long, length long")
-    return direct.union(below).select(
+    work = new_work_dir(spark, "listing")
+    schema = "path string, is_folder boolean, mtime_us long, length long"
+    level = spark.createDataFrame([(qualified_folder(spark, folder).rstrip("/"),)] if _exists(spark, folder) else [], "path string")
+    paths = []
+    while not paths or not level.isEmpty():
+        tasks = min(max(1, level.count()), LISTING_TASKS * spark.sparkContext.defaultParallelism)
+        paths.append(os.path.join(work, str(len(paths))))
+        level.repartition(tasks).mapInPandas(_folder_lister(), schema).write.parquet(paths[-1])
+        level = spark.read.schema(schema).parquet(paths[-1]).where("is_folder").select("path")
+    return spark.read.schema(schema).parquet(*paths).where("NOT is_folder").select(
         "path",
         F.timestamp_micros("mtime_us").cast("timestamp_ntz").alias("modification_time"),
         "length",
     )
 
 
+def folder_totals(files: DataFrame, folder: str) -> DataFrame:
+    """Files, bytes and newest time below ``folder`` and each folder in it, at any depth.
+
+    Every file counts for all folders above it; tasks add up their own files
+    before anything is exchanged, so a large folder is no larger task.
+    """
+    root = folder.rstrip("/")
+    parts = F.split(F.col("path").substr(F.lit(len(root) + 2), F.length("path")), "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
+                        lambda depth: F.array_join(F.concat(F.array(F.lit(root)), F.slice(parts, 1, depth)), "/"))
+    return files.select(F.explode(above).alias("folder"), "length", "modification_time").groupBy("folder").agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("modification_time").alias("newest"))
+
+
 def _folder_lister():
-    """A task function listing folders recursively with pyarrow's file systems.
+    """A task function listing single folders with pyarrow's file systems.
 
     Built as a closure so that it is shipped to the Python workers by value and
     needs nothing but pandas and pyarrow there.
     """
+    rows_at_once = 10_000
 
-    def list_below(batches):
+    def list_folders(batches):
         import pandas as pd
         from pyarrow import fs as pafs
 
         for pdf in batches:
-            out = []
-            for folder in pdf["folder"]:
+            for folder in pdf["path"]:
                 scheme, _, rest = folder.partition(":")
                 if scheme == "file":
                     location = "file:///" + rest.lstrip("/")
@@ -115,13 +131,15 @@ def _folder_lister():
                 else:
                     location = folder
                 filesystem, base = pafs.FileSystem.from_uri(location)
-                for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
-                    if info.type == pafs.FileType.File:
-                        path = f"file:{info.path}" if scheme == "file" else f"{scheme}://{info.path}"
-                        out.append((path, info.mtime_ns // 1000, info.size))
-            yield pd.DataFrame(out, columns=["path", "mtime_us", "length"])
-
-    return list_below
+                entries = filesystem.get_file_info(pafs.FileSelector(base))
+                for start in range(0, len(entries), rows_at_once):
+                    yield pd.DataFrame(
+                        [(f"file:{e.path}" if scheme == "file" else f"{scheme}://{e.path}",
+                          e.type == pafs.FileType.Directory, (e.mtime_ns or 0) // 1000, e.size or 0)
+                         for e in entries[start:start + rows_at_once]],
+                        columns=["path", "is_folder", "mtime_us", "length"])
+
+    return list_folders
 
 
 def _with_file_columns(df: DataFrame) -> DataFrame:
