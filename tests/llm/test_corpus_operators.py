@@ -1,15 +1,21 @@
 """Corpus operators against brute force on small rows; all texts here are made up for the tests."""
 
 import collections
+import os
 import random
 import struct
+import subprocess
+import sys
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tributary.llm import (
+    common,
     components,
     decontaminate,
     html_text,
@@ -222,6 +228,61 @@ def test_benchmark_overlap_matches_brute_force(spark):
     assert decontaminate.benchmark_overlap(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_repeated_words_need_few_alignments(spark):
+    """One word a hundred thousand times against items that repeat it, alone and between others."""
+    items = [(1, "w " * 400), (2, "x y " + "w " * 12 + "z"), (3, "w " * 12), (4, "q " + "w " * 30), (5, "v " * 20)]
+    texts = ["w " * 100_000, "a x y " + "w " * 12 + "z b", "a q " + "w " * 40 + "b", "w " * 12 + "c", "x y " + "w " * 13 + "z", "w " * 11]
+    want = []
+    for text in texts:
+        words, hit, ids = text.split(), set(), set()
+        for item, line in items:
+            line = line.split()
+            windows = {tuple(line[i:i + 13]) for i in range(max(1, len(line) - 12))}
+            size = min(13, len(line))
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    ids.add(str(item))
+        want.append((len(words), len(hit), sorted(ids)))
+    found = decontaminate.benchmark_overlap(documents(spark, texts, 0), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r["n_words"], r["n_hit"], r["items"]) for r in found.orderBy("doc_id").collect()] == want
+
+
+def test_models_need_no_library_on_executors(spark, tmp_path):
+    """What tasks get can be opened and used where the package cannot be imported."""
+    profiles = language.Profiles({"xx": language.ranked("abc abd").tolist(), "yy": language.ranked("uvw").tolist()})
+    known = [quality_model.features(t, common.WordHashes(), None) for t in ("good words", "bad")]
+    machine = quality_model.train(known * 4, np.array([1, 0] * 4))
+    for thing, call in ((profiles, "thing.closest('abc')[0]"), (machine, f"round(float(thing.score(np.array({known[0].tolist()}), np.array([{len(known[0])}]))[0]))")):
+        (tmp_path / "thing").write_bytes(cloudpickle.dumps(thing))
+        code = f"import pickle, numpy as np; thing = pickle.load(open('thing', 'rb')); print({call})"
+        env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+        done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+        assert done.stdout.strip() in ("xx", "1"), done.stderr
+
+
+def test_only_letters_have_a_language(spark):
+    profiles = language.Profiles({"xx": language.ranked("abc").tolist()})
+    assert [profiles.closest(t)[0] for t in ("½ ²", "12_3", None, "x²", "Ⅷ", "日")] == ["und", "und", "und", "xx", "und", "xx"]
+
+
+def test_repeated_ids_keep_their_place_in_token_files(spark, tmp_path):
+    texts = {(5, "a much longer text than the other one"), (5, "short"), (5, ""), (1, "first")}
+    tokens.write_token_files(spark.createDataFrame(sorted(texts), "doc_id long, text string").coalesce(1), f"{tmp_path}/t", tokens.default_tokenizer())
+    stream = [t for r in sorted(tokens.read_token_files(spark, f"{tmp_path}/t").collect(), key=lambda r: r["doc_id"]) for t in r["tokens"]]
+    for r in tokens.token_spans(spark, f"{tmp_path}/t").collect():
+        ids = stream[r["start"]:r["start"] + r["n_tokens"]]
+        assert zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) == r["ids_crc32"]
+
+
+def test_passages_with_clashing_columns(spark):
+    passage = "\n".join(prose(k, 20) for k in range(4))
+    docs = documents(spark, [passage, passage + "\nend"]).selectExpr("*", "'f' AS fates", "9 AS removed_lines")
+    found = line_dedup.remove_repeated_passages(docs)
+    assert found.columns == docs.columns
+    assert [(r["text"], r["fates"], r["removed_lines"]) for r in found.orderBy("doc_id").collect()] == [(passage, "f", 0), ("end", "f", 4)]
+
+
 def test_repeated_passages_go_and_short_lines_stay(spark):
     passage = "\n".join(prose(70 + k, 18) for k in range(4))
     long_line = prose(80, 60)
@@ -280,6 +341,33 @@ def test_a_boilerplate_name_drops_only_its_own_part():
         assert html_text.main_text(page) == f"{text}\n{text}"
 
 
+def test_parts_around_and_beside_the_article():
+    body = "This is what the author of the page had to say in the end, and it was not as short as it may be. " * 3
+    text = body.strip()
+    pages = {
+        '<article><header class="entry-header"><h1>Title</h1></header><p>Text</p></article>': "Title\nText",
+        f'<main><div class="layout with-sidebar"><article>{body}</article><div class="sidebar">{body}</div></div></main>': text,
+        f'<main><div class="layout with-sidebar"><p>{body}</p></div></main>': text,
+        f'<article>{body}</article><article class="comment-body"><p>{body * 2}</p></article>': text,
+        f'<article>{body}<section class="comments"><article>{body * 3}</article></section></article>': text,
+        f'<article>{body}</article><aside class="related"><article>{body * 2}</article></aside>': text,
+        '<article><svg class="i"/><p>Icon</p><svg><text>no</text></svg>end</article>': "Icon\nend",
+        '<div class="ad" title="a > b">no</div><article>1 < 2</article>': "1 < 2",
+    }
+    for page, want in pages.items():
+        assert html_text.main_text(page) == want, page
+
+
+@pytest.mark.parametrize("piece", ["<script", "<script>", "<!--", '<a "', "<a \'>", "</p", "<div ", "<p>", '<article class="ad">a'])
+def test_time_grows_with_the_length_of_broken_pages(piece):
+    def seconds(size):
+        start = time.process_time()
+        html_text.main_text(piece * (size // len(piece)))
+        return time.process_time() - start
+
+    assert seconds(800_000) < 0.5 + 20 * seconds(100_000)
+
+
 def test_an_article_keeps_its_linked_blocks():
     page = ("<nav><a href=/>Home</a></nav><article><h1><a href=x>Title</a></h1><div class=ad>Buy</div><p>Text.</p>"
             "<ul><li><a href=y>A source</a></li></ul></article><div><a href=z>More</a></div>")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Hashable
 from types import ModuleType
 
 import numpy as np
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +93,15 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out * MIX
 
 
+def shared_with_tasks(spark: SparkSession, thing) -> Callable:
+    """Broadcast an object of this package; gives a function that opens it in a task.
+
+    Its class travels along, so executors need no copy of the library.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(thing))
+    return lambda: pickle.loads(packed.value)
+
+
 def kept_by_process(key: Hashable, make: Callable):
     """What ``make`` gives, made once in a worker process.
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.common import WordHashes, saved, shingle_hashes, with_row_id
@@ -72,11 +72,11 @@ def _document_shingles(docs: DataFrame, bits, sizes: list[int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, table = WordHashes(), bits.value
         for batch in batches:
-            counts, texts, found, places = [], [], [], []
+            counts, texts, found, places, lengths = [], [], [], [], []
             for text in batch.column(2):
                 text = text.as_py()
                 words = hashes.of(alphanumeric_words(text))
-                hit, at = [], []
+                hit, at, run_lengths = [], [], []
                 for size in sizes:
                     if len(words) < size:
                         continue
@@ -84,30 +84,55 @@ def _document_shingles(docs: DataFrame, bits, sizes: list[int]) -> DataFrame:
                     a, b = _filter_slots(h)
                     pos = np.flatnonzero(table[a >> 3] >> (a & 7).astype(np.uint8) & 1)
                     pos = pos[(table[b[pos] >> 3] >> (b[pos] & 7).astype(np.uint8) & 1).astype(bool)]
-                    hit.append(h[pos].astype(np.int64))
-                    at.append(pos.astype(np.int32))
+                    h = h[pos].astype(np.int64)
+                    # A word that repeats gives equal shingles side by side: they are one run.
+                    first = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (pos[1:] != pos[:-1] + 1))[:len(h)])
+                    hit.append(h[first])
+                    at.append(pos[first].astype(np.int32))
+                    run_lengths.append(np.diff(np.append(first, len(h))).astype(np.int32))
                 n = sum(map(len, hit))
                 counts.append(len(words))
                 texts.append(text if n else None)
                 found.append(np.concatenate(hit) if n else None)
                 places.append(np.concatenate(at) if n else None)
+                lengths.append(np.concatenate(run_lengths) if n else None)
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
                                    pa.array(texts, pa.string()), pa.array(found, pa.list_(pa.int64())),
-                                   pa.array(places, pa.list_(pa.int32()))],
-                                  names=["row", "doc_id", "n_words", "text", "hashes", "places"])
+                                   pa.array(places, pa.list_(pa.int32())), pa.array(lengths, pa.list_(pa.int32()))],
+                                  names=["row", "doc_id", "n_words", "text", "hashes", "places", "lengths"])
 
     return docs.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, doc_id long, n_words long, text string, hashes array<long>, places array<int>")
+        run, "row long, doc_id long, n_words long, text string, hashes array<long>, places array<int>, "
+             "lengths array<int>")
 
 
 def _rarest(shingles: DataFrame, frequency: DataFrame, window: int, shingle: int) -> DataFrame:
-    """The prefix of every item window: its rarest shingle, which a document that holds the window must hold."""
+    """The prefix of every item window: its rarest shingle, which a document that holds the window must hold.
+
+    Equal shingles side by side are one run: item, item_pos (where it starts), item_length and hash.
+    """
+    side = Window.partitionBy("item").orderBy("item_pos")
+    new = F.coalesce(F.lag("hash").over(side) != F.col("hash"), F.lit(True))
+    runs = shingles.withColumn("run", F.sum(new.cast("int")).over(side))
+    runs = runs.groupBy("item", "run").agg(F.min("item_pos").alias("start"), F.count("*").cast("int").alias("item_length"))
+    shingles = shingles.withColumn("run", F.sum(new.cast("int")).over(side)).join(runs, ["item", "run"])
     ranked = shingles.join(frequency, "hash", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0)))
     ahead = Window.partitionBy("item").orderBy("item_pos").rowsBetween(0, window - shingle)
     starts = F.col("item_pos") <= F.greatest(F.col("item_words") - window, F.lit(0))
-    least = F.min(F.struct("frequency", "item_pos", "hash")).over(ahead)
+    least = F.min(F.struct("frequency", "start", "hash", "item_length")).over(ahead)
     return (ranked.withColumn("least", least).where(starts & (F.col("least.frequency") > 0))
-            .select("item", F.col("least.item_pos").alias("item_pos"), F.col("least.hash").alias("hash")).distinct())
+            .select("item", F.col("least.start").alias("item_pos"), "least.item_length", "least.hash").distinct())
+
+
+def _shifts(place: Column, length: Column, item_pos: Column, item_length: Column) -> Column:
+    """How far items are to be shifted so that a run of theirs meets a document's in every way that matters.
+
+    Runs longer than one shingle hold a single word. A window that leaves the
+    run on one side aligns the runs' ends there; windows within it all say
+    the same, so the item's run is laid along the document's without gaps.
+    """
+    start, end = place - item_pos, place + length - item_pos - item_length
+    return F.array_distinct(F.concat(F.sequence(start, F.greatest(start, end), item_length), F.array(end)))
 
 
 def _verify(aligned: DataFrame, window: int) -> DataFrame:
@@ -118,11 +143,11 @@ def _verify(aligned: DataFrame, window: int) -> DataFrame:
             out = []
             for row, text, pairs in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 words, held, items = alphanumeric_words(text), set(), {}
-                for pair in pairs:
+                for pair, shift in ((p, s) for p in pairs for s in p["shifts"]):
                     item = items.get(pair["item"])
                     if item is None:
                         item = items[pair["item"]] = (alphanumeric_words(pair["item_text"]), pair["item_id"], [False])
-                    needed, shift = min(window, len(item[0])), pair["shift"]
+                    needed = min(window, len(item[0]))
                     first, run_length = max(0, -shift), 0
                     for k in range(first, min(len(item[0]), len(words) - shift) + 1):
                         same = k < len(item[0]) and k + shift < len(words) and item[0][k] == words[k + shift]
@@ -164,15 +189,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     kept = saved(_document_shingles(with_row_id(docs.select("doc_id", "text")), bits, sizes), "document-shingles")
     known = shingles.select("hash").distinct()
     places = (kept.where(F.col("hashes").isNotNull())
-              .select("row", F.explode(F.arrays_zip("hashes", "places")).alias("s"))
-              .select("row", F.col("s.hashes").alias("hash"), F.col("s.places").alias("place")))
-    frequency = places.groupBy("hash").agg(F.count("*").alias("frequency")).join(known, "hash", "left_semi")
+              .select("row", F.explode(F.arrays_zip("hashes", "places", "lengths")).alias("s"))
+              .select("row", F.col("s.hashes").alias("hash"), F.col("s.places").alias("place"), F.col("s.lengths").alias("length")))
+    frequency = places.groupBy("hash").agg(F.sum("length").alias("frequency")).join(known, "hash", "left_semi")
     prefixes = _rarest(shingles, frequency, window, shingle)
     aligned = (places.join(prefixes, "hash")
-               .select("row", "item", (F.col("place") - F.col("item_pos")).alias("shift")).distinct()
+               .select("row", "item", F.explode(_shifts(*map(F.col, ("place", "length", "item_pos", "item_length")))).alias("shift"))
+               .groupBy("row", "item").agg(F.collect_set("shift").alias("shifts"))
                .join(items.select(F.col("row").alias("item"), F.col("item_id").cast("string"),
                                   F.col("text").alias("item_text")), "item")
-               .groupBy("row").agg(F.collect_list(F.struct("item", "item_id", "item_text", "shift")).alias("pairs")))
+               .groupBy("row").agg(F.collect_list(F.struct("item", "item_id", "item_text", "shifts")).alias("pairs")))
     found = _verify(kept.select("row", "text").join(aligned, "row").select("row", "text", "pairs"), window)
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (kept.select("row", "doc_id", "n_words").join(found, "row", "left")

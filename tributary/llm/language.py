@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.common import held_out
+from tributary.llm.common import held_out, shared_with_tasks
 
 LONGEST = 3  # characters of an n-gram
 PROFILE = 400  # n-grams of a profile, the most frequent first
@@ -21,6 +21,8 @@ WORDS = re.compile(r"[^\W\d_]+").findall
 def grams(text: str | None) -> np.ndarray:
     """All n-grams of 1 to 3 characters of a text's words, as numbers; words keep their borders."""
     words = WORDS((text or "").lower())
+    if not "".join(words).isalpha():  # numbers such as ½ and ² are no letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if not words:
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), "<u4").astype(np.int64)
@@ -96,11 +98,12 @@ def learn_profiles(docs: DataFrame, most_documents: int = 3000) -> Profiles:
 
 def detect_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred and score; ``und`` where a text has no letter."""
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)  # a fixed number of n-grams for each language
+    shared = shared_with_tasks(docs.sparkSession, profiles)  # a fixed number of n-grams for each language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared()
         for batch in batches:
-            found = [shared.value.closest(t.as_py()) for t in batch.column(1)]
+            found = [known.closest(t.as_py()) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([f[0] for f in found], pa.string()),
                                    pa.array([f[1] for f in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
 

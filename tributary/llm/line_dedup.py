@@ -91,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
     compared with the earlier document's, byte by byte. Shorter runs stay, so
     common short lines do no harm. Documents can end up with an empty text;
     null texts stay null. Rows with equal doc_id and text count as one document.
-    ``n_chars``, if there, follows the text.
+    ``n_chars``, if there, follows the text; a column ``removed_lines`` is replaced.
     """
     lines = saved(_lines(docs.where(F.col("text").isNotNull())), "lines")
     repeated = saved(_repeated_lines(lines, words), "repeated-lines")
@@ -104,14 +104,14 @@ def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
                .select("from_key", "l.*").distinct())
     fates = (repeated.where(F.col("from_key").isNotNull()).join(earlier, ["from_key", "from_pos"]).select("key", "pos", "line")
              .union(repeated.where(F.col("from_key").isNull()).select("key", "pos", F.lit(None).cast("string")))
-             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("pos", "line"))).alias("fates")))
-    joined = docs.withColumn("_key", document_key(docs)).join(fates.withColumnRenamed("key", "_key"), "_key", "left")
+             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("pos", "line"))).alias("_passage_fates")))
+    joined = docs.withColumn("_passage_key", document_key(docs)).join(fates.withColumnRenamed("key", "_passage_key"), "_passage_key", "left")
     own = F.split("text", "\n")
-    kept = F.filter(F.arrays_zip(own.alias("own"), F.slice("fates", 1, F.size(own)).alias("fate")),
+    kept = F.filter(F.arrays_zip(own.alias("own"), F.slice("_passage_fates", 1, F.size(own)).alias("fate")),
                     lambda x: F.coalesce(x["own"] != x["fate"]["line"], F.lit(True)))
-    joined = joined.withColumn("_kept", F.when(F.col("fates").isNotNull(), F.transform(kept, lambda x: x["own"])))
-    out = {"text": F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")),
-           "removed_lines": F.when(F.col("_kept").isNull(), 0).otherwise(F.size(own) - F.size("_kept"))}
+    joined = joined.withColumn("_passage_kept", F.when(F.col("_passage_fates").isNotNull(), F.transform(kept, lambda x: x["own"])))
+    out = {"text": F.when(F.col("_passage_kept").isNull(), F.col("text")).otherwise(F.array_join("_passage_kept", "\n")),
+           "removed_lines": F.when(F.col("_passage_kept").isNull(), 0).otherwise(F.size(own) - F.size("_passage_kept"))}
     if "n_chars" in docs.columns:
-        out["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length(F.array_join("_kept", "\n")))
-    return joined.withColumns(out).select(*docs.columns, "removed_lines")
+        out["n_chars"] = F.when(F.col("_passage_kept").isNull(), F.col("n_chars")).otherwise(F.length(F.array_join("_passage_kept", "\n")))
+    return joined.withColumns(out).select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")

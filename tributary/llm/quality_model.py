@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.common import WordHashes, labelled_sample
+from tributary.llm.common import WordHashes, labelled_sample, shared_with_tasks
 
 BUCKETS = 1 << 16  # hashed words and pairs of neighbours share these; the statistics follow after them
 STEPS = 24  # levels of each statistic
@@ -152,11 +152,11 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: str |
 
     Whole texts are scored; null and empty texts get the score of no words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of features
+    shared = shared_with_tasks(docs.sparkSession, model)  # a fixed number of features
     name = "quality_score"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, machine = WordHashes(), shared()
         for batch in batches:
             scores: list[float] = []
             found, size = [], 0
@@ -164,10 +164,10 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: str |
                 found.append(features(text.as_py(), hashes, m))
                 size += len(found[-1])
                 if size > 200_000:
-                    scores.extend(shared.value.score(np.concatenate(found), np.array(list(map(len, found)))))
+                    scores.extend(machine.score(np.concatenate(found), np.array(list(map(len, found)))))
                     found, size = [], 0
             if found:
-                scores.extend(shared.value.score(np.concatenate(found), np.array(list(map(len, found)))))
+                scores.extend(machine.score(np.concatenate(found), np.array(list(map(len, found)))))
             kept = [c for c in batch.schema.names if c != "_metadata_value"]
             yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], names=[*kept, name])
 

@@ -156,16 +156,21 @@ def token_spans(spark: SparkSession, path: str) -> DataFrame:
             ids = memoryview(np.ascontiguousarray(tokens.values.to_numpy(), "<u4")).cast("B")
             crcs = [zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(ends, ends[1:])]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)),
-                                   pa.array(crcs, pa.int64())], names=["file", "doc_id", "n_tokens", "ids_crc32"])
-
-    rows = read_token_files(spark, path).select(F.col("_metadata.file_path").alias("file"), "doc_id", "tokens")
-    spans = saved(rows.mapInArrow(run, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-spans")
+                                   pa.array(crcs, pa.int64()), batch.column(3), batch.column(4)],
+                                  names=["file", "doc_id", "n_tokens", "ids_crc32", "part", "place"])
+
+    # Tasks share a file by parts; within a part rows come as they are stored.
+    rows = read_token_files(spark, path).select(
+        F.col("_metadata.file_path").alias("file"), "doc_id", "tokens",
+        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("place"))
+    spans = saved(rows.mapInArrow(run, "file string, doc_id long, n_tokens long, ids_crc32 long, part long, place long"),
+                  "token-spans")
     # One row for each file: files hold ascending ranges of ids.
     files = (spans.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n"))
              .withColumn("file_start", F.coalesce(
                  F.sum("n").over(Window.orderBy(F.asc_nulls_first("first_id"), "file")
                                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    in_file = (Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")
+    in_file = (Window.partitionBy("file").orderBy("part", "place")
                .rowsBetween(Window.unboundedPreceding, -1))
     return (spans.withColumn("in_file", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
             .join(files.select("file", "file_start"), "file")
