@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import decontaminate, line_dedup, near_duplicates, packing, quality_model, tokens
-from tributary.llm.common import saved
+from tributary.llm.common import saved, with_row_id
 from tributary.llm.queries import KEEP_SCORE
 
 
+ROW = "_pipeline_row"
+
+
+def keyed(docs: DataFrame, label: str) -> DataFrame:
+    """The documents with a number for each row, so that rows are judged one by one where ids repeat."""
+    return saved(with_row_id(docs, ROW), label)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that a model learned from the labelled ones does not reject."""
     model = quality_model.fit(docs, spark.read.parquet(f"{root}/labels.parquet"), "n_chars")
@@ -28,15 +36,25 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    others = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares four fifths of its two-word shingles, the least doc_id.
+
+    One changed word costs two such shingles, so edited copies are found, too.
+    Rows with equal id and text are one document.
+    """
+    rows = keyed(docs.dropDuplicates(["doc_id", "text"]), "unlike-rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=2)
+    first = (groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", ROW))[ROW].alias(ROW)))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    overlap = decontaminate.benchmark_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(overlap.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs, "numbered-rows")
+    overlap = decontaminate.benchmark_overlap(rows.select(F.col(ROW).alias("doc_id"), "text"),
+                                              spark.read.parquet(f"{root}/benchmark.parquet"))
+    hit = overlap.where("contaminated").select(F.col("doc_id").alias(ROW))
+    return rows.join(hit, ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
