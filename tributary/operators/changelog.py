@@ -108,6 +108,55 @@ def expire(log: DataFrame, snapshots: DataFrame, base: DataFrame, keys: Sequence
     return later.unionByName(stamped.select(*log.columns)), snapshots.where(at.isNull() | (position >= at))
 
 
+def low_water_mark(snapshots: DataFrame, progress: DataFrame, consumers: Sequence[str], moment) -> DataFrame:
+    """The last snapshot before which history may expire: at ``moment``, or where the slowest consumer stands.
+
+    No row if some consumer has recorded nothing yet: it still needs everything.
+    """
+    position = F.struct("made_current_at", "snapshot_id")
+    slowest = progress.where(F.col("job_name").isin(list(consumers))).agg(
+        F.when(F.count_distinct("job_name") == len(set(consumers)), F.min(position))).first()[0] if consumers else None
+    if consumers and slowest is None:
+        return snapshots.select("snapshot_id", "made_current_at").limit(0)
+    due = snapshots.where(F.col("made_current_at") <= _lit_time(moment))
+    if slowest is not None:
+        due = due.where(position <= F.struct(F.lit(slowest["made_current_at"]).alias("made_current_at"),
+                                             F.lit(slowest["snapshot_id"]).alias("snapshot_id")))
+    return latest_snapshot(due)
+
+
+def require_history(snapshots: DataFrame, last) -> None:
+    """Raise if a reader that stands at snapshot ``last`` (a row, or None) has missed expired history."""
+    if last is None:
+        return
+    oldest = snapshots.agg(F.min(F.struct("made_current_at", "snapshot_id"))).first()[0]
+    if oldest is not None and (last["made_current_at"], last["snapshot_id"]) < tuple(oldest):
+        raise ValueError(f"history after snapshot {last['snapshot_id']} has expired; read the table in full")
+
+
+def key_sketches(log: DataFrame, snapshots: DataFrame, keys: Sequence[str] = KEY_COLUMNS, precision: int = 14) -> DataFrame:
+    """One small summary of the keys each snapshot wrote: snapshot_id, made_current_at, sketch (null without rows).
+
+    Summaries merge, so distinct keys of any set of snapshots follow from them
+    alone, with a standard error of about 1 % at the default precision.
+    """
+    sketches = log.groupBy("snapshot_id").agg(
+        F.hll_sketch_agg(F.concat_ws(" ", *keys), F.lit(precision)).alias("sketch"))
+    return snapshots.select("snapshot_id", "made_current_at").join(sketches, "snapshot_id", "left")
+
+
+def distinct_by_month_range(sketches: DataFrame) -> DataFrame:
+    """Loads and estimated distinct keys for each pair of months that have loads: from_month, to_month, loads, approx_lines."""
+    months = sketches.groupBy(F.trunc("made_current_at", "month").alias("month")).agg(
+        F.count("*").alias("loads"), F.hll_union_agg("sketch").alias("sketch"))
+    first, last = (months.select(F.col("month").alias(c)) for c in ("from_month", "to_month"))
+    pairs = first.join(last, F.col("from_month") <= F.col("to_month"))
+    covered = pairs.join(months, F.col("month").between(F.col("from_month"), F.col("to_month")))
+    return covered.groupBy("from_month", "to_month").agg(
+        F.sum("loads").alias("loads"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("approx_lines"))
+
+
 def images_since(log: DataFrame, snapshots: DataFrame, moment, keys: Sequence[str] = KEY_COLUMNS,
                  columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
     """Each key's values at ``moment`` (``old``) and now (``new``), null where the line is absent; one shuffle."""

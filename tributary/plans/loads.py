@@ -124,6 +124,8 @@ class LogSource:
         last = done.first()
         if self.mode == "inc" and last is not None and last["snapshot_id"] == top["snapshot_id"]:
             return None
+        if self.mode == "inc":
+            changelog.require_history(history, last)
         return spark.createDataFrame(
             [(None if last is None or self.mode == "full" else last["snapshot_id"],
               None if last is None or self.mode == "full" else last["made_current_at"],

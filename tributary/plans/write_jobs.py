@@ -8,8 +8,10 @@ only read; the tables being written are copies made by the job itself.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,12 @@ from tributary.schema import (
 )
 from tributary.session import new_work_dir, read_table, table_path
 from tributary.sinks import changelog as log_sink
-from tributary.sinks import progress, tables
+from tributary.sinks import progress, tables, tiers
 
 TABLE_JOB = "orders_log_to_gold"
+# Consumers of the change log and the moment up to which each has read it.
+CONSUMERS = {"audit": "2024-04-01 00:00:00", "gold": "2024-09-13 00:00:00"}
+REPORT_YEAR = 2024
 
 
 def _name(label: str) -> str:
@@ -238,16 +243,61 @@ def merge_stored_table(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, name)
 
 
+def _stored_log(spark: SparkSession, root: str, work: str) -> tuple[str, str]:
+    """Copies of the change log and its history as tables of their own; returns their names."""
+    names = []
+    for label, schema in (("order_log", LOG_SCHEMA), ("log_snapshots", SNAPSHOTS_SCHEMA)):
+        names.append(_name(label))
+        tables.ensure_table(spark, names[-1], schema, os.path.join(work, label))
+        tables.append(spark, read_table(spark, root, label), names[-1])
+    return names[0], names[1]
+
+
 def expire_log_history(spark: SparkSession, root: str) -> DataFrame:
-    """Write the change log and its history anew without what only older states than the retained ones need."""
-    work = new_work_dir(spark, "expire_log_history")
-    snaps = read_table(spark, root, "log_snapshots")
-    log = read_table(spark, root, "order_log").select(*LOG_SCHEMA.fieldNames())
-    kept, history = changelog.expire(log, snaps, changelog.latest_snapshot(snaps, as_of=AS_OF))
-    path = os.path.join(work, "order_log")
-    kept.write.parquet(path)
-    history.write.parquet(os.path.join(work, "log_snapshots"))
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """Take from the stored change log and its history what only older states than the retained ones need."""
+    log, history = _stored_log(spark, root, new_work_dir(spark, "expire_log_history"))
+    log_sink.expire_log(spark, log, history, AS_OF)
+    return tables.read_table(spark, log)
+
+
+def expire_and_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Expire history that no consumer needs any more, then give each consumer the newest rows it has missed."""
+    work = new_work_dir(spark, "expire_and_catch_up")
+    log, history = _stored_log(spark, root, work)
+    path = os.path.join(work, "version_progress")
+    for consumer, moment in CONSUMERS.items():
+        read = changelog.latest_snapshot(spark.table(history), as_of=moment)
+        if not read.isEmpty():
+            progress.commit_version(spark, path, consumer, read)
+    log_sink.expire_log(spark, log, history, AS_OF, progress.read_version_progress(spark, path), list(CONSUMERS))
+    missed = [log_sink.missed_rows(spark, log, history, progress.read_version_progress(spark, path), consumer)
+              .select(F.lit(consumer).alias("consumer"), *LOG_SCHEMA.fieldNames()) for consumer in CONSUMERS]
+    return functools.reduce(DataFrame.unionByName, missed)
+
+
+def distinct_lines_by_load_range(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of line keys per load, then estimate distinct lines for every range of months."""
+    path = os.path.join(new_work_dir(spark, "distinct_lines_by_load_range"), "sketches")
+    changelog.key_sketches(read_table(spark, root, "order_log"), read_table(spark, root, "log_snapshots")).write.parquet(path)
+    return changelog.distinct_by_month_range(spark.read.parquet(path))
+
+
+def month_end_report(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the change log's snapshots into tiers and report lines and revenue per state at each month's end."""
+    work = new_work_dir(spark, "month_end_report")
+    read_table(spark, root, "order_log").repartition("snapshot_id").write.partitionBy("snapshot_id").parquet(os.path.join(work, "log"))
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(work, "log")).select(*LOG_SCHEMA.fieldNames())
+    history = read_table(spark, root, "log_snapshots")
+    tiers.merge_tiers(spark, log, history, os.path.join(work, "tiers"))
+    revenue = F.sum(F.col("price").cast("double") * F.col("quantity"))
+    months = []
+    for month in range(1, 13):
+        end = f"{REPORT_YEAR}-{month + 1:02}-01" if month < 12 else f"{REPORT_YEAR + 1}-01-01"
+        last = datetime.fromisoformat(end) - timedelta(microseconds=1)
+        state = tiers.state_after(spark, log, history, os.path.join(work, "tiers"), last)
+        months.append(state.groupBy(F.lit(f"{REPORT_YEAR}-{month:02}-01").cast("date").alias("month"), PARTITION_COLUMN)
+                      .agg(F.count("*").alias("lines"), revenue.alias("revenue")))
+    return functools.reduce(DataFrame.unionByName, months)
 
 
 def refresh_state_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -263,11 +313,7 @@ def refresh_state_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_log(spark: SparkSession, root: str) -> DataFrame:
-    """Compact a copy of the change log to one live row per key and record a replace snapshot."""
-    work = new_work_dir(spark, "compact_log")
-    history_path = os.path.join(work, "log_snapshots")
-    read_table(spark, root, "log_snapshots").select(*SNAPSHOTS_SCHEMA.fieldNames()).write.parquet(history_path)
-    compacted = log_sink.compact(spark, read_table(spark, root, "order_log"), history_path,
-                                 os.path.join(work, "order_log_compacted"))
-    return compacted.select("snapshot_id", *BUSINESS_COLUMNS)
-
+    """Compact the stored change log to one live row per key and record a replace snapshot."""
+    log, history = _stored_log(spark, root, new_work_dir(spark, "compact_log"))
+    log_sink.compact(spark, log, history)
+    return tables.read_table(spark, log).select("snapshot_id", *BUSINESS_COLUMNS)

@@ -8,13 +8,17 @@ leaves rows that every reader ignores, never a half-visible batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators import changelog
 from tributary.operators.changelog import current_state
-from tributary.schema import BUSINESS_COLUMNS, LOG_SCHEMA, SILVER_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.operators.dedupe import top_per_group
+from tributary.schema import KEY_COLUMNS, SILVER_SCHEMA, SNAPSHOTS_SCHEMA
+from tributary.sinks import tables
 from tributary.sinks.tables import has_partition_folders, path_exists
 
 
@@ -75,16 +79,47 @@ def append_changes(spark: SparkSession, log_path: str, history_path: str, rows:
     return snapshot_id
 
 
-def compact(spark: SparkSession, log: DataFrame, history_path: str, compacted_path: str) -> DataFrame:
-    """Write one live row per key to a new folder, stamped with its snapshot, and record a replace.
+def compact(spark: SparkSession, log: str, history: str) -> None:
+    """Replace the rows of a log table by one live row per key, stamped with its snapshot, and record that.
 
-    Deleted keys and uncommitted rows are dropped. Reading the compacted rows
-    as a change log gives the same current state, because every kept row
-    keeps a committed snapshot id.
+    Deleted keys and uncommitted rows are dropped. The current state stays the
+    same, because every kept row keeps a committed snapshot id. ``log`` and
+    ``history`` name catalog tables.
     """
-    history = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(history_path)
-    state = current_state(log, history, with_snapshot=True)
-    live = state.select("snapshot_id", *BUSINESS_COLUMNS, F.lit(False).alias("deleted"))
-    live.write.mode("errorifexists").parquet(compacted_path)
-    commit_snapshot(spark, history_path, new_snapshot_id(), "replace")
-    return spark.read.schema(LOG_SCHEMA).parquet(compacted_path)
+    state = current_state(tables.read_table(spark, log), tables.read_table(spark, history), with_snapshot=True)
+    tables.replace(spark, state.withColumn("deleted", F.lit(False)), log)
+    replaced = spark.range(1).select(F.lit(new_snapshot_id()).alias("snapshot_id"),
+                                     _commit_time(spark.table(history)).alias("made_current_at"),
+                                     F.lit("replace").alias("operation"))
+    tables.append(spark, replaced, history)
+
+
+def expire_log(spark: SparkSession, log: str, history: str, moment, progress: DataFrame | None = None,
+               consumers: Sequence[str] = ()) -> None:
+    """Drop what no state from ``moment`` on and none of the ``consumers`` needs from a log table and its history.
+
+    ``progress`` holds the snapshot each consumer has read up to. The log is
+    replaced first: should the run end there, the older snapshots in the
+    history merely have no rows, and expiring again completes the work.
+    """
+    snapshots = tables.read_table(spark, history)
+    base = changelog.latest_snapshot(snapshots, as_of=moment) if progress is None else changelog.low_water_mark(
+        snapshots, progress, consumers, moment)
+    base = spark.createDataFrame(base.collect(), base.schema)  # at most one row, fixed before the tables change
+    kept, rest = changelog.expire(tables.read_table(spark, log), snapshots, base)
+    tables.replace(spark, kept, log)
+    tables.replace(spark, rest, history)
+
+
+def missed_rows(spark: SparkSession, log: str, history: str, progress: DataFrame, consumer: str,
+                keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """The newest row of each key, deletes included, in snapshots after the one that ``consumer`` has read.
+
+    Raises if some of them have expired.
+    """
+    snapshots = tables.read_table(spark, history)
+    last = progress.where(F.col("job_name") == F.lit(consumer)).select("snapshot_id", "made_current_at")
+    changelog.require_history(snapshots, last.first())
+    rows = changelog.rows_between(tables.read_table(spark, log), snapshots, after=last, operations=None)
+    rest = [c for c in rows.columns if c not in ("snapshot_id", *keys)]
+    return top_per_group(changelog.committed_rows(rows, snapshots), keys, ["made_current_at", "snapshot_id", *rest])

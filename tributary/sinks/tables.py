@@ -278,6 +278,19 @@ def upsert_rewrite(spark: SparkSession, winners: DataFrame, name: str, keys: Seq
     return affected
 
 
+def replace(spark: SparkSession, rows: DataFrame, name: str) -> None:
+    """Replace every row of the table by ``rows``, which may come from the table itself.
+
+    Unlike ``overwrite`` this stages the rows first, so a crash loses nothing.
+    """
+    with _staging(spark, name) as (staging, parts):
+        rows = prepare(spark, rows, name)
+        rows.write.parquet(os.path.join(staging, "prepared"))
+        rows = spark.read.schema(rows.schema).parquet(os.path.join(staging, "prepared"))
+        held = _partition_values(spark.table(name).union(rows.select(*spark.table(name).columns)), parts[0]) if parts else []
+        _apply(spark, name, staging, rows, held)
+
+
 def merge_rewrite(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
                   when_matched: Sequence[Clause] = (), when_not_matched: Sequence[Clause] = (),
                   when_not_matched_by_source: Sequence[Clause] = (), required: Sequence[str] = ()) -> list:
