@@ -109,3 +109,20 @@ def test_distinct_lines_are_within_five_per_cent(spark):
     assert found.keys() == exact.keys()
     for months, (loads, lines) in exact.items():
         assert found[months]["loads"] == loads and abs(found[months]["approx_lines"] - lines) <= 0.05 * lines
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_clustered_files_are_even_and_narrow(spark, scale):
+    root = data_dir(scale)
+    found = write_jobs.cluster_current_table(spark, root).toPandas()
+    rows = duckdb.sql(f"SELECT * FROM '{root}/silver_orders.parquet'").df()
+    columns = [c for c in found.columns if c != "file_no"]
+    order = {"by": columns, "ignore_index": True}
+    assert found[columns].astype(str).sort_values(**order).equals(rows[columns].astype(str).sort_values(**order))
+    files = found.groupby("file_no")
+    assert len(files) <= 64 and files.size().max() <= max(100, 0.05 * len(rows))
+    for column in ("invoiceid", "orderdate"):
+        values = found.dropna(subset=[column])
+        spans = values.groupby("file_no")[column].agg(["min", "max"])
+        reads = sum(((values[column] >= low) & (values[column] <= high)).sum() for low, high in spans.itertuples(index=False))
+        assert reads / len(values) <= len(files) / 3

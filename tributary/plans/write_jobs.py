@@ -31,6 +31,7 @@ from tributary.schema import (
 from tributary.session import new_work_dir, read_table, table_path
 from tributary.sinks import changelog as log_sink
 from tributary.sinks import progress, tables, tiers
+from tributary.sinks.clustered import with_file_number, write_clustered
 
 TABLE_JOB = "orders_log_to_gold"
 # Consumers of the change log and the moment up to which each has read it.
@@ -282,6 +283,14 @@ def distinct_lines_by_load_range(spark: SparkSession, root: str) -> DataFrame:
     return changelog.distinct_by_month_range(spark.read.parquet(path))
 
 
+def cluster_current_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the current-state table for filters on invoice and on order date; each row with its file's number."""
+    path = os.path.join(new_work_dir(spark, "cluster_current_table"), "silver")
+    rows = read_table(spark, root, "silver_orders").select(*BUSINESS_COLUMNS)
+    write_clustered(rows, path, "invoiceid", "orderdate")
+    return with_file_number(spark.read.schema(rows.schema).parquet(path))
+
+
 def month_end_report(spark: SparkSession, root: str) -> DataFrame:
     """Merge the change log's snapshots into tiers and report lines and revenue per state at each month's end."""
     work = new_work_dir(spark, "month_end_report")
