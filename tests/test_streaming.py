@@ -1,5 +1,6 @@
 """Streaming jobs over hand-written files: state survives restarts, nothing is read twice."""
 
+import pytest
 import datetime as dt
 import os
 import tempfile
@@ -143,3 +144,37 @@ def test_file_stream_upserts_each_file_in_order(spark):
         # the last file holding a key wins, whatever its change time; the moved key leaves CA
         assert sorted((r["invoiceid"], r["category"], r["destinationstate"]) for r in got.collect()) == [
             (1, "older-change-later-file", "TX"), (2, "b", "WA")]
+
+
+def test_following_a_log_skips_and_repeats_nothing(spark, tmp_path):
+    """Commits come between two runs, one run dies after it has handled a batch, and one write never commits."""
+    from pyspark.sql import functions as F
+
+    from tributary.sinks.changelog import append_changes
+    from tributary.streaming import follow
+
+    log, history, out, checkpoint = (str(tmp_path / n) for n in ("log", "history", "out", "checkpoint"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+
+    def commit(value, where="true"):
+        append_changes(spark, log, history, rows.where(where).withColumn("v", F.lit(value)), schema=rows.schema)
+
+    def versions(**more):
+        found = follow.line_versions(spark, log, history, out, checkpoint, ["k"], **more)
+        return {r["k"]: (r["v"], r["versions"]) for r in found.collect()}
+
+    commit("one")
+    commit("two", "k = 1")
+    assert versions(commits_per_batch=1) == {1: ("two", 2), 2: ("one", 1)}
+    spark.createDataFrame([(77, 1, "ghost", False)], "snapshot_id long, k long, v string, deleted boolean").write.mode(
+        "append").partitionBy("snapshot_id").parquet(log)
+    commit("three", "k = 2")
+
+    def dies(handled, batch_id):
+        follow.versioned_sink(out)(handled.select("k").limit(0).withColumn("half", F.lit(1)), batch_id)
+        raise RuntimeError("crash")
+
+    with pytest.raises(Exception, match="crash"):
+        follow.follow_log(spark, log, history, checkpoint, dies)
+    assert versions() == {1: ("two", 2), 2: ("three", 2)}
+    assert versions() == {1: ("two", 2), 2: ("three", 2)}
