@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tributary.operators.landing import is_source_file
 from tributary.session import new_work_dir
 
-LISTING_TASKS = 4  # per core, so that slow folders even out
+LISTING_TASKS = 1  # per core
 
 # Reader options for the feed's CSV files: tab-separated, a header line that
 # must name the declared columns, no quoting, empty fields as null, and a
