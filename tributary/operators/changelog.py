@@ -157,17 +157,41 @@ def distinct_by_month_range(sketches: DataFrame) -> DataFrame:
         F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("approx_lines"))
 
 
-def images_since(log: DataFrame, snapshots: DataFrame, moment, keys: Sequence[str] = KEY_COLUMNS,
-                 columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
-    """Each key's values at ``moment`` (``old``) and now (``new``), null where the line is absent; one shuffle."""
+def images_with(log: DataFrame, snapshots: DataFrame, chosen: Column, keys: Sequence[str] = KEY_COLUMNS,
+                columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
+    """Each key's values by the ``chosen`` snapshots alone (``old``) and by all (``new``), null without a line; one shuffle."""
     image = F.struct("made_current_at", "snapshot_id", *columns, "deleted")
     both = committed_rows(log, snapshots).groupBy(*keys).agg(
-        F.max(F.when(F.col("made_current_at") <= _lit_time(moment), image)).alias("old"), F.max(image).alias("new"))
+        F.max(F.when(chosen, image)).alias("old"), F.max(image).alias("new"))
     return both.select(*keys, *[
         F.when(~F.col(f"{side}.deleted"), F.struct(*[F.col(f"{side}.{c}").alias(c) for c in columns])).alias(side)
         for side in ("old", "new")])
 
 
+def images_since(log: DataFrame, snapshots: DataFrame, moment, keys: Sequence[str] = KEY_COLUMNS,
+                 columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
+    """Values at ``moment`` (``old``) and now (``new``) of each key that later snapshots hold.
+
+    Earlier rows of other keys are read but not shuffled while the keys written
+    since are few enough to be broadcast.
+    """
+    recent = F.col("made_current_at") > _lit_time(moment)
+    touched = committed_rows(log, snapshots.where(recent)).select(*keys).distinct()
+    return images_with(log.join(touched, list(keys), "left_semi"), snapshots, ~recent, keys, columns)
+
+
+def corrections(log: DataFrame, snapshots: DataFrame, bad: Column, keys: Sequence[str] = KEY_COLUMNS,
+                columns: Sequence[str] = NON_KEY_COLUMNS) -> DataFrame:
+    """What to append so that the current state is as if the ``bad`` snapshots had never been written.
+
+    ``bad`` is a condition on ``made_current_at`` and ``snapshot_id``. One row
+    per key whose state differs: the line without those snapshots, or a delete
+    (null values) if there was none. Lines that later snapshots wrote stay.
+    """
+    images = images_with(log, snapshots, ~bad, keys, columns).where(~F.col("old").eqNullSafe(F.col("new")))
+    return images.select(*keys, "old.*", F.col("old").isNull().alias("deleted"))
+
+
 def orphan_rows(log: DataFrame, snapshots: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Per uncommitted snapshot id: its rows and distinct keys."""
     orphans = log.join(snapshots.select("snapshot_id"), "snapshot_id", "left_anti")

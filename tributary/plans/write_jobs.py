@@ -15,6 +15,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators import changelog, feed, merge, shape
 from tributary.operators.dedupe import latest_per_key, top_per_group
@@ -22,6 +23,7 @@ from tributary.plans import table_jobs
 from tributary.plans.table_jobs import AS_OF, CSV_JOB, SAVED_MARKER_TIME
 from tributary.schema import (
     BUSINESS_COLUMNS,
+    CHANGES_SCHEMA,
     KEY_COLUMNS,
     LOG_SCHEMA,
     NON_KEY_COLUMNS,
@@ -30,13 +32,16 @@ from tributary.schema import (
 )
 from tributary.session import new_work_dir, read_table, table_path
 from tributary.sinks import changelog as log_sink
-from tributary.sinks import progress, tables, tiers
+from tributary.sinks import progress, tables, tiers, totals
 from tributary.sinks.clustered import with_file_number, write_clustered
 
 TABLE_JOB = "orders_log_to_gold"
 # Consumers of the change log and the moment up to which each has read it.
 CONSUMERS = {"audit": "2024-04-01 00:00:00", "gold": "2024-09-13 00:00:00"}
 REPORT_YEAR = 2024
+BAD_LOADS = ("2024-06-01", "2024-07-01")  # when the loads to take back were made current: from, before
+REVENUE_SCHEMA = (T.StructType().add("place", "string").add("destinationstate", "string").add("month", "string")
+                  .add("lines", "long").add("priced", "long").add("revenue", "double").add("last_load", "long"))
 
 
 def _name(label: str) -> str:
@@ -310,15 +315,45 @@ def month_end_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_state_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Store the revenue report of an earlier moment, then refresh the groups that changed since."""
-    work = new_work_dir(spark, "refresh_state_revenue")
-    images_path, stored_path, path = (os.path.join(work, p) for p in ("images", "stored", "refreshed"))
-    changelog.images_since(read_table(spark, root, "order_log"), read_table(spark, root, "log_snapshots"),
-                           AS_OF).write.parquet(images_path)
-    images = spark.read.parquet(images_path)
-    feed.revenue_by_state_month(images.where(F.col("old").isNotNull()).select("old.*")).write.parquet(stored_path)
-    feed.refreshed_revenue(spark.read.parquet(stored_path), images).write.parquet(path)
-    return spark.read.parquet(path)
+    """Store the revenue report of an earlier moment, then add what changed since to the groups concerned."""
+    log, history = read_table(spark, root, "order_log"), read_table(spark, root, "log_snapshots")
+    name = _name("revenue")
+    tables.ensure_table(spark, name, REVENUE_SCHEMA, os.path.join(new_work_dir(spark, "refresh_state_revenue"), "revenue"), ["month"])
+    state = changelog.current_state(log, history, as_of=AS_OF).select(F.struct(*NON_KEY_COLUMNS).alias("new"))
+    first = feed.revenue_changes(state.withColumn("old", F.lit(None).cast(state.schema["new"].dataType)))
+    tables.append(spark, first.withColumn("last_load", F.lit(0)), name)
+    totals.add_load(spark, feed.revenue_changes(changelog.images_since(log, history, AS_OF)), name, ["place"], 1,
+                    sums=["lines", "priced", "revenue"])
+    return tables.read_table(spark, name).select(
+        PARTITION_COLUMN, "month", "lines", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue"),
+        (F.col("last_load") == 1).alias("touched"))
+
+
+def undo_bad_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Append what takes back the bad loads' effect to the stored change log; returns the appended rows."""
+    log, history = _stored_log(spark, root, new_work_dir(spark, "undo_bad_loads"))
+    first, end = (F.lit(day).cast("timestamp_ntz") for day in BAD_LOADS)
+    undone = log_sink.undo_loads(spark, log, history, (F.col("made_current_at") >= first) & (F.col("made_current_at") < end))
+    return tables.read_table(spark, log).where(F.col("snapshot_id") == undone).select(*BUSINESS_COLUMNS, "deleted")
+
+
+def purge_deleted_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Remove invoices that the source has deleted from changes, current table and log; rows removed from each."""
+    work = new_work_dir(spark, "purge_deleted_invoices")
+    log, _ = _stored_log(spark, root, work)
+    silver, changes = silver_table(spark, root, work, "silver"), _name("changes")
+    tables.append(spark, read_table(spark, root, "silver_orders"), silver)
+    tables.ensure_table(spark, changes, CHANGES_SCHEMA, os.path.join(work, "changes"))
+    tables.append(spark, read_table(spark, root, "order_changes"), changes)
+    found, report = os.path.join(work, "found"), os.path.join(work, "purged")
+    feed.deleted_groups(spark.table(changes), "invoiceid").write.parquet(found)
+    held = {"removed_changes": changes, "removed_current": silver, "removed_log": log}
+    feed.rows_held(spark.read.parquet(found), "invoiceid",
+                   {label: spark.table(name) for label, name in held.items()}).write.parquet(report)
+    purged = spark.read.parquet(report)
+    for name in (silver, log, changes):  # the changes last: a run that is cut short finds the same invoices again
+        tables.merge_rewrite(spark, purged.select("invoiceid"), name, ["invoiceid"], when_matched=[merge.Clause("delete")])
+    return purged
 
 
 def compact_log(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,10 +88,27 @@ def compact(spark: SparkSession, log: str, history: str) -> None:
     """
     state = current_state(tables.read_table(spark, log), tables.read_table(spark, history), with_snapshot=True)
     tables.replace(spark, state.withColumn("deleted", F.lit(False)), log)
-    replaced = spark.range(1).select(F.lit(new_snapshot_id()).alias("snapshot_id"),
-                                     _commit_time(spark.table(history)).alias("made_current_at"),
-                                     F.lit("replace").alias("operation"))
-    tables.append(spark, replaced, history)
+    _record(spark, history, new_snapshot_id(), "replace")
+
+
+def _record(spark: SparkSession, history: str, snapshot_id: int, operation: str) -> None:
+    """Commit one snapshot to a history that is a catalog table."""
+    tables.append(spark, spark.range(1).select(F.lit(snapshot_id).alias("snapshot_id"),
+                                               _commit_time(spark.table(history)).alias("made_current_at"),
+                                               F.lit(operation).alias("operation")), history)
+
+
+def undo_loads(spark: SparkSession, log: str, history: str, bad: Column) -> int:
+    """Take back what the ``bad`` snapshots did to the current state, in a new snapshot; returns its id.
+
+    Nothing is removed: past states stay as readers saw them. See
+    ``tributary.operators.changelog.corrections`` for what is appended.
+    """
+    rows = changelog.corrections(tables.read_table(spark, log), tables.read_table(spark, history), bad)
+    snapshot_id = new_snapshot_id()
+    tables.append(spark, rows.withColumn("snapshot_id", F.lit(snapshot_id)), log)
+    _record(spark, history, snapshot_id, "append")
+    return snapshot_id
 
 
 def expire_log(spark: SparkSession, log: str, history: str, moment, progress: DataFrame | None = None,

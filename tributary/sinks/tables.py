@@ -51,24 +51,39 @@ def _sql_literal(value) -> str:
 
 
 @contextmanager
-def overwrite_mode(spark: SparkSession, mode: str):
-    """Run writes with ``partitionOverwriteMode`` set to ``static`` or ``dynamic``."""
-    key = "spark.sql.sources.partitionOverwriteMode"
+def setting(spark: SparkSession, key: str, value: str):
+    """Run what follows with one session setting changed."""
     old = spark.conf.get(key)
-    spark.conf.set(key, mode)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, old)
 
 
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run writes with ``partitionOverwriteMode`` set to ``static`` or ``dynamic``."""
+    return setting(spark, "spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def by_bucket(spark: SparkSession):
+    """Scan bucketed tables one bucket per task, so that what is written from them stays grouped by bucket."""
+    return setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
-                 partition_by: Sequence[str] = (), compression: str = "zstd") -> DataFrame:
+                 partition_by: Sequence[str] = (), compression: str = "zstd", bucket_by: Sequence[str] = (),
+                 buckets: int = 0) -> DataFrame:
     """Create the table at ``location`` if the catalog lacks it; keep existing files and rows.
 
     Plain DDL registers the files already at the location instead of
     deleting them, and recovering partitions makes their rows visible again.
     Partition columns come last in the table, as Spark stores them.
+
+    With ``bucket_by`` (the merge keys) every partition's rows lie in ``buckets``
+    groups of files by a hash of these columns. Upserts and merges then shuffle
+    the batch alone, never the table. Choose ``buckets`` so that one bucket of
+    the whole table fits a task; a table keeps its number for good.
     """
     codec = compression or "zstd"
     if codec not in CODECS:
@@ -79,9 +94,10 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         parts = f"PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
+        groups = f"CLUSTERED BY ({', '.join(map(_quote, bucket_by))}) INTO {buckets} BUCKETS" if bucket_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-            f"OPTIONS (compression {_sql_literal(codec)}) {parts} LOCATION {_sql_literal(location)}"
+            f"OPTIONS (compression {_sql_literal(codec)}) {parts} {groups} LOCATION {_sql_literal(location)}"
         )
         if partition_by and path_exists(spark, location):
             spark.catalog.recoverPartitions(name)
@@ -112,6 +128,15 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def bucketing(spark: SparkSession, name: str) -> tuple[int, list[str]]:
+    """The number of buckets (0 without any) and the columns that choose a row's bucket."""
+    columns = [c.name for c in spark.catalog.listColumns(name) if c.isBucket]
+    if not columns:
+        return 0, []
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+    return int(detail["data_type"]), columns
+
+
 def empty_partition_values(df: DataFrame, partition_by: Sequence[str], reject: bool) -> DataFrame:
     """Handle empty-string partition values, which a partitioned table reads back as null.
 
@@ -146,8 +171,11 @@ def laid_out(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     The rebalance hint lets adaptive execution cut the shuffle into evenly
     sized tasks: small partitions share a task, a hot partition value is split
     over several, so each partition gets a few well-sized files instead of one
-    file per input task.
+    file per input task. Rows for a bucketed table are grouped by bucket.
     """
+    buckets, keys = bucketing(spark, name)
+    if buckets:
+        return rows.repartition(buckets, *keys)
     parts = partition_columns(spark, name)
     return rows.hint("rebalance", *parts) if parts else rows
 
@@ -241,7 +269,8 @@ def _staging(spark: SparkSession, name: str):
         raise ValueError("a rewrite needs a table with at most one partition column")
     recover_rewrites(spark, name)
     staging = os.path.join(_rewrites(spark, name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
-    yield staging, parts
+    with by_bucket(spark):
+        yield staging, parts
     _, path, fs = _hadoop_fs(spark, staging)  # made by this run
     fs.delete(path, True)
 
@@ -285,7 +314,8 @@ def replace(spark: SparkSession, rows: DataFrame, name: str) -> None:
     """
     with _staging(spark, name) as (staging, parts):
         rows = prepare(spark, rows, name)
-        rows.write.parquet(os.path.join(staging, "prepared"))
+        grouped = laid_out(spark, rows, name) if bucketing(spark, name)[0] else rows
+        grouped.write.parquet(os.path.join(staging, "prepared"))
         rows = spark.read.schema(rows.schema).parquet(os.path.join(staging, "prepared"))
         held = _partition_values(spark.table(name).union(rows.select(*spark.table(name).columns)), parts[0]) if parts else []
         _apply(spark, name, staging, rows, held)
@@ -344,8 +374,10 @@ def finish_rewrite(spark: SparkSession, name: str, staging: str) -> None:
     table = spark.table(name)
     parts = partition_columns(spark, name)
     staged = spark.read.schema(table.schema).parquet(os.path.join(staging, "rows")).select(*table.columns)
+    if not bucketing(spark, name)[0]:  # rows of a bucketed table were staged bucket by bucket
+        staged = laid_out(spark, staged, name)
     with overwrite_mode(spark, "dynamic" if parts else "static"):
-        laid_out(spark, staged, name).write.insertInto(name, overwrite=True)
+        staged.write.insertInto(name, overwrite=True)
     emptied = set(affected).difference(_partition_values(staged, parts[0])) if parts else ()
     empty_select = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS {_quote(c)}"
                              for c in table.columns if c not in parts)
