@@ -178,3 +178,28 @@ def test_following_a_log_skips_and_repeats_nothing(spark, tmp_path):
         follow.follow_log(spark, log, history, checkpoint, dies)
     assert versions() == {1: ("two", 2), 2: ("three", 2)}
     assert versions() == {1: ("two", 2), 2: ("three", 2)}
+
+
+def test_recent_records_are_remembered_and_old_ones_forgotten(spark):
+    work = tempfile.mkdtemp(prefix="tributary-stream-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+
+    def deliver(day, *items):
+        drop_file(src, f"{day:03}.parquet", [change("I", 0, 1, i, "x", landing=f"/l/{day}.csv", fmod=day * 1440) for i in items],
+                  1_700_000_000 + day)
+
+    def run():
+        rows = feed.dedupe_recent(spark, stream(spark, src), out, ckpt, "file_modified", ["landing_file"], partitions=2)
+        held = spark.read.format("statestore").load(ckpt).count()
+        return sorted((r["itemid"], (r["file_modified"] - T0).days) for r in rows.collect()), held
+
+    deliver(0, *range(20), 3)  # the same record twice in a file
+    deliver(7, 0, 20)  # a copy exactly seven days later
+    first, held = run()
+    assert first == [(i, 0) for i in range(20)] + [(20, 7)]
+    assert held >= 21  # every record so far
+    deliver(100, 21)
+    deliver(101, 21, 5)  # forgotten long ago, so it may come again
+    later, held = run()
+    assert later == sorted([*first, (21, 100), (5, 101)])
+    assert held <= 4  # only what came in the last days
