@@ -435,3 +435,19 @@ def test_files_read_day_by_day_give_the_same_batch(spark, work, infer):
     daily = dataclasses.replace(whole, files_at_once=1)
     fixed = whole.fix(spark)
     assert_same_rows(daily.read(spark, fixed), [tuple(r) for r in whole.read(spark, fixed).collect()])
+
+
+def test_an_upsert_can_empty_many_partitions(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id k", "concat('p', id) p")
+    tables.ensure_table(spark, "t_emptied", rows.schema, str(tmp_path / "t_emptied"), ["p"])
+    tables.append(spark, rows, "t_emptied")
+    tables.upsert_rewrite(spark, rows.selectExpr("k", "'one' p"), "t_emptied", ["k"])
+    assert sorted(map(tuple, spark.table("t_emptied").collect())) == [(k, "one") for k in range(40)]
+
+
+def test_an_upsert_keeps_the_other_rows_without_a_partition_value(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "old", None), (2, "kept", None), (3, "kept", "a")], "k long, v string, p string")
+    tables.ensure_table(spark, "t_null_part", rows.schema, str(tmp_path / "t_null_part"), ["p"])
+    tables.append(spark, rows, "t_null_part")
+    tables.upsert_rewrite(spark, spark.createDataFrame([(1, "new", None)], rows.schema), "t_null_part", ["k"])
+    assert sorted(r[:2] for r in spark.table("t_null_part").collect()) == [(1, "new"), (2, "kept"), (3, "kept")]

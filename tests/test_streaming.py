@@ -139,8 +139,7 @@ def test_file_stream_upserts_each_file_in_order(spark):
         name = f"{target}_{per_batch}"
         tables.ensure_table(spark, name, SILVER_SCHEMA, os.path.join(work, name), ["destinationstate"])
         tables.append(spark, spark.table(target), name)
-        got = ingest.stream_ingest(spark, raw, name, ckpt, os.path.join(work, f"st{per_batch}"),
-                                   files_per_batch=per_batch, partitions=4)
+        got = ingest.stream_ingest(spark, raw, name, ckpt, files_per_batch=per_batch, partitions=4)
         # the last file holding a key wins, whatever its change time; the moved key leaves CA
         assert sorted((r["invoiceid"], r["category"], r["destinationstate"]) for r in got.collect()) == [
             (1, "older-change-later-file", "TX"), (2, "b", "WA")]
