@@ -145,6 +145,19 @@ def test_file_stream_upserts_each_file_in_order(spark):
             (1, "older-change-later-file", "TX"), (2, "b", "WA")]
 
 
+def test_following_a_log_opens_only_the_folders_of_new_snapshots(spark, tmp_path):
+    from tributary.sinks.changelog import append_changes, read_log, read_snapshots
+
+    log, history = str(tmp_path / "log"), str(tmp_path / "history")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    ids = [append_changes(spark, log, history, rows, schema=rows.schema) for _ in range(3)]
+    schema = read_log(spark, log).schema
+    found = read_snapshots(spark, log, [ids[1], 5], schema)  # nothing was written under 5
+    assert {f.split("snapshot_id=")[1].split("/")[0] for f in found.inputFiles()} == {str(ids[1])}
+    assert sorted(map(tuple, found.collect())) == [(ids[1], 1, "a", False), (ids[1], 2, "b", False)]
+    assert read_snapshots(spark, log, [5], schema).collect() == []
+
+
 def test_following_a_log_skips_and_repeats_nothing(spark, tmp_path):
     """Commits come between two runs, one run dies after it has handled a batch, and one write never commits."""
     from pyspark.sql import functions as F
