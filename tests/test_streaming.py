@@ -158,6 +158,16 @@ def test_following_a_log_opens_only_the_folders_of_new_snapshots(spark, tmp_path
     assert read_snapshots(spark, log, [5], schema).collect() == []
 
 
+def test_a_micro_batch_adds_only_its_changes_to_the_checkpoint(spark):
+    work = tempfile.mkdtemp(prefix="tributary-stream-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    for n in range(3):
+        drop_file(src, f"{n}.parquet", [change("I", n, 1, i, "x") for i in range(50)], 1_700_000_000 + n)
+    assert feed.dedupe_deliveries(spark, stream(spark, src), out, ckpt, partitions=1).count() == 150
+    stored = os.listdir(os.path.join(ckpt, "state", "0", "0"))
+    assert [f"{n}.changelog" in stored for n in (1, 2, 3)] == [True] * 3
+
+
 def test_following_a_log_skips_and_repeats_nothing(spark, tmp_path):
     """Commits come between two runs, one run dies after it has handled a batch, and one write never commits."""
     from pyspark.sql import functions as F
