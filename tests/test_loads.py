@@ -451,3 +451,23 @@ def test_an_upsert_keeps_the_other_rows_without_a_partition_value(spark, tmp_pat
     tables.append(spark, rows, "t_null_part")
     tables.upsert_rewrite(spark, spark.createDataFrame([(1, "new", None)], rows.schema), "t_null_part", ["k"])
     assert sorted(r[:2] for r in spark.table("t_null_part").collect()) == [(1, "new"), (2, "kept"), (3, "kept")]
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    from tributary.sources.files import read_csv
+
+    for n in range(150):
+        (tmp_path / f"{n}.csv").write_text(f"k\n{n}\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("look up", "many files")
+    assert read_csv(spark, [str(tmp_path / f"{n}.csv") for n in range(150)], with_files=False).count() == 150
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("look up") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 64
+
+
+def test_days_are_read_together_up_to_a_number_of_files():
+    from tributary.plans.loads import day_spans
+
+    assert day_spans([(None, 1), (1, 2), (2, 3), (3, 1), (4, 9), (5, 1)], 5) == [(None, None), (1, 2), (3, 3), (4, 4), (5, 5)]
