@@ -4,6 +4,7 @@ import pytest
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -225,3 +226,20 @@ def test_recent_records_are_remembered_and_old_ones_forgotten(spark):
     later, held = run()
     assert later == sorted([*first, (21, 100), (5, 101)])
     assert held <= 4  # only what came in the last days
+
+
+def test_a_micro_batch_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    work = tempfile.mkdtemp(prefix="tributary-stream-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    for n in range(3):
+        drop_file(src, f"{n}.parquet", [change("I", n, i, 1, "x") for i in range(50)], 1_700_000_000 + n)
+    before = shuffled()
+    feed.dedupe_deliveries(spark, stream(spark, src), out, ckpt, partitions=4)
+    deadline = time.monotonic() + 10  # files are removed in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
