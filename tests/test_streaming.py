@@ -78,6 +78,18 @@ def test_dedupe_drops_copies_that_arrive_later(spark):
     assert got.columns == [*FEED_COLUMNS, "landing_file", "file_modified"]
 
 
+def test_dedupe_state_keeps_records_of_an_hour_together(spark):
+    work = tempfile.mkdtemp(prefix="tributary-stream-")
+    src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
+    rows = [change("I", 5, 1, 1, "a"), change("I", 59, 2, 1, "a"), change("I", 61, 3, 1, "a"), change("I", None, 4, 1, "a")]
+    drop_file(src, "1.parquet", rows, 1_700_000_000)
+    drop_file(src, "2.parquet", rows, 1_700_000_100)
+    assert feed.dedupe_deliveries(spark, stream(spark, src), out, ckpt, partitions=1).count() == 4
+    state = spark.read.format("statestore").load(ckpt).select("key.*")
+    hours = {r["invoiceid"]: r[0] for r in state.collect()}
+    assert hours == {1: T0, 2: T0, 3: T0 + dt.timedelta(hours=1), 4: None}
+
+
 def test_dedupe_keeps_the_first_of_several_files_in_a_batch(spark):
     work = tempfile.mkdtemp(prefix="tributary-stream-")
     src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
