@@ -49,6 +49,13 @@ def test_upsert_reads_the_target_once_and_shuffles_the_deduplicated_side_once(sp
     assert p.count("Exchange hashpartitioning") == 2
 
 
+def test_partitions_to_rewrite_deduplicate_the_feed_once(spark):
+    found = table_jobs.partition_rewrite_set(spark, data_dir("sf0.001"))
+    found.collect()
+    final = plan(found).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("order_changes.parquet") == 1
+
+
 def test_a_small_written_batch_leaves_the_target_where_it_is(spark, tmp_path):
     rows = "SELECT id % 5 AS k, CAST(id AS STRING) AS v, id AS w FROM range({})"
     spark.sql(rows.format(5000)).write.parquet(str(tmp_path / "target"))  # every key a thousand times
