@@ -1,6 +1,7 @@
 """Physical plans: the shapes the jobs rely on at scale, and order-independence properties."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,14 @@ def test_partitions_to_rewrite_deduplicate_the_feed_once(spark):
     assert "ReusedExchange" in final and final.count("order_changes.parquet") == 1
 
 
+def test_whole_changes_are_shuffled_once_for_their_versions(spark):
+    for job in (table_jobs.scd2_history,):
+        execution = job(spark, data_dir("sf0.001"))._jdf.queryExecution()
+        formatted = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+        shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", formatted)
+        assert len([columns for columns in shuffled if "category" in columns]) == 1
+
+
 def test_a_small_written_batch_leaves_the_target_where_it_is(spark, tmp_path):
     rows = "SELECT id % 5 AS k, CAST(id AS STRING) AS v, id AS w FROM range({})"
     spark.sql(rows.format(5000)).write.parquet(str(tmp_path / "target"))  # every key a thousand times

@@ -35,6 +35,12 @@ def test_next_times(rows):
     assert same(slices.next_in_keys(rows, rows.union(rows), ["a", "b"], "at", "next"), plain)
 
 
+def test_next_times_of_the_greatest_row_per_time(rows):
+    copies = rows.union(rows.withColumn("v", F.col("v") - 1))
+    found = slices.next_in_keys(copies, copies, ["a", "b"], "at", "next", ["v"])
+    assert same(found, rows.withColumn("next", F.lead("at").over(Window.partitionBy("a", "b").orderBy("at"))))
+
+
 def test_greatest_earlier_value(rows):
     before = Window.partitionBy("a", "b").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     assert same(slices.greatest_before(rows, ["a", "b"], "at", "v", "seen"), rows.withColumn("seen", F.max("v").over(before)))

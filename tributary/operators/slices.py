@@ -27,7 +27,7 @@ def _sliced(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add ``_slice``: the key and the hour of ``column`` (of other types, the value), in the column's order."""
     at = F.col(column)
     if df.schema[column].dataType.typeName().startswith("timestamp"):
-        at = F.struct(F.to_date(at).alias("day"), F.hour(at).alias("hour"))
+        at = F.unix_date(F.to_date(at)) * 24 + F.hour(at)
     # One struct, as equal structs join also where some of their fields are null.
     return df.withColumn("_slice", F.struct(F.struct(*keys).alias("key"), at.alias("at")))
 
@@ -45,16 +45,21 @@ def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str], r
     return placed.select(*df.columns, (F.col("_within") + F.col("_carry")).cast("int").alias(rank_column))
 
 
-def next_in_keys(df: DataFrame, times: DataFrame, keys: Sequence[str], time_column: str, next_column: str) -> DataFrame:
-    """Add the next later time of the same key (null for its last row).
+def next_in_keys(df: DataFrame, times: DataFrame, keys: Sequence[str], time_column: str, next_column: str,
+                 order: Sequence[str] = ()) -> DataFrame:
+    """One row per key and time, the greatest by ``order``, with the key's next later time (null for its last row).
 
-    ``df`` has one row per key and time, none of them null; ``times`` holds
-    the same keys and times, repeated or not, and is cheaper to read.
+    No time is null; without ``order``, ``df`` has one row per key and time. ``times`` holds
+    the same keys and times, repeated or not, and is cheaper to read. Rows are shuffled and
+    sorted once, by slice: what wins at a time and what follows it are both found there.
     """
     starts = _sliced(times.select(*keys, time_column), keys, time_column).groupBy("_slice").agg(F.min(time_column).alias("_start"))
+    rows = _sliced(df, keys, time_column).repartition("_slice")
+    if order:
+        rows = rows.withColumn("_top", F.row_number().over(
+            Window.partitionBy("_slice", time_column).orderBy(*newest_first(order)))).where("_top = 1")
     within = F.lead(time_column).over(Window.partitionBy("_slice").orderBy(time_column))
-    linked = _with_carry(_sliced(df, keys, time_column).withColumn("_within", within), starts,
-                         F.lead("_start").over(_slices_by("_slice.at")))
+    linked = _with_carry(rows.withColumn("_within", within), starts, F.lead("_start").over(_slices_by("_slice.at")))
     return linked.select(*df.columns, F.coalesce("_within", "_carry").alias(next_column))
 
 
