@@ -58,7 +58,7 @@ def test_partitions_to_rewrite_deduplicate_the_feed_once(spark):
 
 
 def test_whole_changes_are_shuffled_once_for_their_versions(spark):
-    for job in (table_jobs.scd2_history,):
+    for job in (table_jobs.scd2_history, table_jobs.lines_as_of_change):
         execution = job(spark, data_dir("sf0.001"))._jdf.queryExecution()
         formatted = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
         shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", formatted)
